@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what each query returns; used by tests."""
+
+ORACLE_SQL: dict[str, str] = {}

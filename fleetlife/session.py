@@ -38,7 +38,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     unset, a fresh folder is created so that tests and laptops work.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
@@ -46,7 +46,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running fleetlife jobs")
     root = tempfile.mkdtemp(prefix="fleetlife-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return root
 

@@ -8,11 +8,9 @@ from fleetlife.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="fleetlife-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="fleetlife-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    folder = tempfile.mkdtemp(prefix="fleetlife-test-ckpt-")
+    session = build_session("local[4]", shuffle_partitions=8, app_name="fleetlife-tests",
+                            extra={"spark.checkpoint.dir": folder})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
