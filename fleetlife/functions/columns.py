@@ -28,6 +28,15 @@ def round_half_up(c: str | Column, digits: int) -> Column:
     return F.round(col(c).cast("double"), digits)
 
 
+def mean_rounded(c: str | Column, digits: int) -> Column:
+    """Mean rounded to ``digits`` decimals, halves away from zero, summed exactly.
+
+    Values are averaged as decimals, so a mean that is exactly a half (common
+    with fixed-decimal inputs) rounds the same way on any partitioning.
+    """
+    return F.round(F.avg(col(c).cast("decimal(38,10)")), digits).cast("double")
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN means missing: turn it into NULL so aggregates and fills skip it."""
     return F.nanvl(col(c), F.lit(None).cast("double"))

@@ -20,7 +20,6 @@ from fleetlife.operators import (
 from fleetlife.operators.features import rolling_sensor_features as _rolling
 from fleetlife.session import read_table, work_dir
 from fleetlife.sources import csv_io, store, text_logs
-from fleetlife.streaming import anomaly_stream
 
 CFG = DEFAULT_CONFIG
 
@@ -116,13 +115,6 @@ def populate_anomaly_log(spark: SparkSession, d: str) -> DataFrame:
         "anomaly_id", "engine_id", "cycle", "anomaly_type", "severity", "detail", "detected_at")
 
 
-def stream_anomaly_detection(spark: SparkSession, d: str) -> DataFrame:
-    base = work_dir(spark, "anomaly_stream")
-    return anomaly_stream.stream_anomaly_detection(
-        spark, os.path.join(d, "reporting_readings.parquet"), _log(spark, d),
-        os.path.join(base, "store"), os.path.join(base, "checkpoint"), CFG)
-
-
 def anomaly_summary(spark: SparkSession, d: str) -> DataFrame:
     return reports.anomaly_summary(_log(spark, d))
 

@@ -96,3 +96,33 @@ def populate_anomaly_log(readings: DataFrame, log: DataFrame, config: FleetConfi
     """The rows this run appends to the anomaly log, with ids and detection time."""
     return assign_ids(new_events(readings, log, config), log, detected_at).select(
         "anomaly_id", "engine_id", "cycle", "anomaly_type", "severity", "detail", "detected_at")
+
+
+# Reference SQL (DuckDB) of the two anomaly rules.
+RAPID_DEGRADATION_SQL = """
+SELECT c.engine_id, c.cycle, 'RAPID_DEGRADATION' AS anomaly_type,
+       CASE WHEN c.health_index - p.health_index > 0.20 THEN 'CRITICAL' ELSE 'WARNING' END AS severity,
+       'Health index rose ' || printf('%.1f', round((c.health_index - p.health_index) * 100, 1))
+           || '% within 5 cycles' AS detail
+FROM reporting_readings c JOIN reporting_readings p
+  ON c.engine_id = p.engine_id AND c.cycle = p.cycle + 5
+WHERE c.health_index IS NOT NULL AND p.health_index IS NOT NULL
+  AND c.health_index - p.health_index > 0.10
+"""
+
+CRITICAL_RUL_SQL = """
+SELECT r.engine_id, r.cycle, 'CRITICAL_RUL' AS anomaly_type, 'CRITICAL' AS severity,
+       'Engine RUL below 25 cycles — immediate maintenance required' AS detail
+FROM reporting_readings r
+WHERE r.rul_capped < 25 AND NOT EXISTS (
+    SELECT 1 FROM anomaly_history a
+    WHERE a.engine_id = r.engine_id AND a.anomaly_type = 'CRITICAL_RUL' AND a.cycle <= r.cycle)
+"""
+
+CRITICAL_RUL_FIRST_SQL = f"""
+SELECT engine_id, min(cycle) AS cycle, 'CRITICAL_RUL' AS anomaly_type, 'CRITICAL' AS severity,
+       'Engine RUL below 25 cycles — immediate maintenance required' AS detail
+FROM ({CRITICAL_RUL_SQL}) c GROUP BY engine_id
+"""
+
+STREAM_EVENTS_SQL = f"{RAPID_DEGRADATION_SQL} UNION ALL {CRITICAL_RUL_SQL}"

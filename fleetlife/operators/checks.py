@@ -112,3 +112,61 @@ def run_integrity_checks(readings: DataFrame, config: FleetConfig = DEFAULT_CONF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) of each check over the staged readings.
+CHECK_DUPLICATES_SQL = """
+SELECT engine_id, cycle, CAST(count(*) AS BIGINT) AS duplicate_count
+FROM reporting_readings GROUP BY engine_id, cycle HAVING count(*) > 1
+"""
+
+CHECK_CYCLE_GAPS_SQL = """
+WITH c AS (SELECT DISTINCT engine_id, cycle FROM reporting_readings),
+l AS (SELECT engine_id, cycle, lag(cycle) OVER (PARTITION BY engine_id ORDER BY cycle) AS prev FROM c)
+SELECT engine_id, prev AS gap_after_cycle, cycle AS gap_before_cycle, cycle - prev AS missing_cycles
+FROM l WHERE cycle - prev > 1
+"""
+
+CHECK_NULLS_SQL = """
+SELECT CAST(sum(CASE WHEN engine_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_engine_id,
+       CAST(sum(CASE WHEN cycle IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_cycle,
+       CAST(sum(CASE WHEN rul IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_rul,
+       CAST(sum(CASE WHEN health_index IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_health_index,
+       CAST(sum(CASE WHEN sensor_02 IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_sensor_02
+FROM reporting_readings
+"""
+
+CHECK_RUL_MONOTONIC_SQL = """
+WITH l AS (
+    SELECT engine_id, cycle, rul,
+           lag(rul) OVER (PARTITION BY engine_id ORDER BY cycle, rul NULLS FIRST) AS prev_rul
+    FROM reporting_readings)
+SELECT engine_id, cycle, prev_rul, rul, prev_rul - rul AS rul_delta FROM l WHERE rul > prev_rul
+"""
+
+CHECK_HEALTH_RANGE_SQL = """
+SELECT engine_id, cycle, health_index FROM reporting_readings
+WHERE health_index < 0 OR health_index > 1
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'not_null_engine_id' AS rule,
+       CAST(count(*) FILTER (WHERE engine_id IS NULL) AS BIGINT) AS violations FROM reporting_readings
+UNION ALL
+SELECT 'not_null_cycle', CAST(count(*) FILTER (WHERE cycle IS NULL) AS BIGINT) FROM reporting_readings
+UNION ALL
+SELECT 'unique_engine_id_cycle', CAST(
+    (SELECT count(*) FROM reporting_readings WHERE engine_id IS NOT NULL AND cycle IS NOT NULL)
+  - (SELECT count(*) FROM (SELECT DISTINCT engine_id, cycle FROM reporting_readings
+                           WHERE engine_id IS NOT NULL AND cycle IS NOT NULL) k) AS BIGINT)
+"""
+
+RUN_INTEGRITY_CHECKS_SQL = f"""
+SELECT 'check_duplicates' AS check_name, CAST(count(*) AS BIGINT) AS violations FROM ({CHECK_DUPLICATES_SQL}) a
+UNION ALL SELECT 'check_cycle_gaps', CAST(count(*) AS BIGINT) FROM ({CHECK_CYCLE_GAPS_SQL}) b
+UNION ALL SELECT 'check_nulls', CAST(coalesce(null_engine_id, 0) + coalesce(null_cycle, 0)
+    + coalesce(null_rul, 0) + coalesce(null_health_index, 0) + coalesce(null_sensor_02, 0) AS BIGINT)
+    FROM ({CHECK_NULLS_SQL}) c
+UNION ALL SELECT 'check_rul_monotonic', CAST(count(*) AS BIGINT) FROM ({CHECK_RUL_MONOTONIC_SQL}) d
+UNION ALL SELECT 'check_health_range', CAST(count(*) AS BIGINT) FROM ({CHECK_HEALTH_RANGE_SQL}) e
+"""

@@ -147,3 +147,69 @@ def refresh_dashboard_model(readings: DataFrame, summary: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _with_summary(body: str) -> str:
+    from fleetlife.operators.pipeline import ENGINE_SUMMARY_CTE
+    return "WITH " + ENGINE_SUMMARY_CTE + body
+
+
+# Reference SQL (DuckDB) of the dashboard datasets over the staged readings.
+FLEET_HEALTH_OVER_LIFE_SQL = """
+SELECT round(cycle_pct * 20) / 20 AS life_pct_bucket, avg(health_index) AS fleet_health_score
+FROM reporting_readings GROUP BY 1
+"""
+
+ENGINE_RISK_SCATTER_SQL = _with_summary(
+    " SELECT engine_id, total_rul, final_health, failure_stage FROM es")
+
+ENGINE_HEALTH_TREND_SQL = """
+SELECT cycle, health_index, 0.60 AS alert_line FROM reporting_readings
+WHERE engine_id = (SELECT min(engine_id) FROM reporting_readings) ORDER BY cycle
+"""
+
+ANOMALY_TIMELINE_SQL = """
+SELECT cycle, anomaly_type, severity FROM anomaly_history
+WHERE engine_id = (SELECT min(engine_id) FROM anomaly_history) ORDER BY cycle, anomaly_type
+"""
+
+SENSOR_SERIES_SQL = " UNION ALL ".join(
+    f"SELECT engine_id, cycle, cycle_pct, rul_capped, health_stage, '{c}' AS sensor, "
+    f"CAST({c} AS DOUBLE) AS value FROM reporting_readings" for c in DEFAULT_CONFIG.informative)
+
+SENSOR_HEATMAP_SQL = "WITH b AS (SELECT " + ", ".join(
+    f"min({c}) AS lo_{c}, CASE WHEN max({c}) = min({c}) THEN 1 ELSE max({c}) - min({c}) END AS sp_{c}"
+    for c in DEFAULT_CONFIG.informative) + " FROM reporting_readings) SELECT engine_id, " + ", ".join(
+    f"avg(({c} - lo_{c}) / sp_{c}) AS {c}" for c in DEFAULT_CONFIG.informative
+) + " FROM reporting_readings, b GROUP BY engine_id"
+
+SENSOR_BOXPLOT_SQL = "WITH l AS (" + " UNION ALL ".join(
+    f"SELECT health_stage, '{c}' AS sensor, {c} AS value FROM reporting_readings WHERE {c} IS NOT NULL"
+    for c in DEFAULT_CONFIG.informative) + """)
+SELECT health_stage, sensor, CAST(count(*) AS BIGINT) AS n, min(value) AS min_val,
+       quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+       quantile_cont(value, 0.75) AS q3, max(value) AS max_val
+FROM l GROUP BY health_stage, sensor
+"""
+
+STAGE_SHARE_OVER_LIFE_SQL = """
+WITH s AS (
+    SELECT engine_id, round(cycle_pct * 20) / 20 AS life_pct_bucket,
+           max(cycle) AS mc
+    FROM reporting_readings GROUP BY 1, 2),
+st AS (
+    SELECT r.engine_id, round(r.cycle_pct * 20) / 20 AS life_pct_bucket, min(r.health_stage) AS health_stage
+    FROM reporting_readings r JOIN s ON r.engine_id = s.engine_id
+     AND round(r.cycle_pct * 20) / 20 = s.life_pct_bucket AND r.cycle = s.mc
+    GROUP BY 1, 2),
+c AS (SELECT life_pct_bucket, health_stage, count(*) AS engine_count FROM st GROUP BY 1, 2)
+SELECT life_pct_bucket, health_stage, CAST(engine_count AS BIGINT) AS engine_count,
+       100.0 * engine_count / sum(engine_count) OVER (PARTITION BY life_pct_bucket) AS pct
+FROM c
+"""
+
+ENGINES_NEARING_FAILURE_SQL = _with_summary("""
+SELECT engine_id, total_rul, final_health, failure_stage FROM es
+WHERE engine_id IN (SELECT engine_id FROM reporting_readings WHERE rul_capped < 50)
+ORDER BY final_health DESC NULLS LAST, engine_id
+""")

@@ -200,3 +200,83 @@ def life_elapsed_pct(sel: Selection, by: Sequence[str] = ("engine_id",)) -> Data
     dim = sel.dimension().groupBy(*by).agg(F.max("max_cycle").alias("_m"))
     pct = F.coalesce(F.try_divide(F.lit(100.0) * F.col("_c"), F.col("_m").cast("double")), F.lit(0.0))
     return facts.join(dim, by, "left").select(*by, pct.alias("life_elapsed_pct"))
+
+
+def _with_summary(body: str) -> str:
+    from fleetlife.operators.pipeline import ENGINE_SUMMARY_CTE
+    return "WITH " + ENGINE_SUMMARY_CTE + body
+
+
+# Reference SQL (DuckDB) of each measure with no slicer set: the staged readings
+# are the facts and the engine summary (CTE ``es``) is the dimension.
+TOTAL_ENGINES_SQL = _with_summary(
+    " SELECT CAST(count(DISTINCT engine_id) AS BIGINT) AS total_engines FROM es")
+
+AVG_RUL_SQL = "SELECT op_regime, avg(rul_capped) AS avg_rul FROM reporting_readings GROUP BY op_regime"
+
+CRITICAL_ENGINES_SQL = """
+SELECT CAST(count(DISTINCT engine_id) FILTER (WHERE health_stage = 'Critical') AS BIGINT) AS critical_engines
+FROM reporting_readings
+"""
+
+FLEET_HEALTH_SCORE_SQL = "SELECT avg(health_index) AS fleet_health_score FROM reporting_readings"
+
+ENGINES_AT_RISK_SQL = """
+SELECT CAST(count(DISTINCT engine_id) FILTER (WHERE health_index > 0.50) AS BIGINT) AS engines_at_risk
+FROM reporting_readings
+"""
+
+FLEET_RISK_PCT_SQL = _with_summary("""
+, r AS (SELECT count(DISTINCT engine_id) FILTER (WHERE health_stage IN ('Critical', 'Severe')) AS n
+        FROM reporting_readings),
+t AS (SELECT count(DISTINCT engine_id) AS n FROM es)
+SELECT CASE WHEN t.n = 0 THEN 0.0 ELSE CAST(r.n AS DOUBLE) / t.n END AS fleet_risk_pct FROM r, t
+""")
+
+LATEST_DEGRADATION_RATE_SQL = """
+WITH c AS (SELECT engine_id, cycle, avg(health_index) AS h FROM reporting_readings GROUP BY engine_id, cycle),
+l AS (SELECT engine_id, max(cycle) AS mc FROM reporting_readings GROUP BY engine_id)
+SELECT l.engine_id, coalesce(now.h, 0) - prev.h AS latest_degradation_rate
+FROM l LEFT JOIN c now ON now.engine_id = l.engine_id AND now.cycle = l.mc
+LEFT JOIN c prev ON prev.engine_id = l.engine_id AND prev.cycle = l.mc - 10
+"""
+
+CYCLES_TO_CRITICAL_SQL = """
+WITH e AS (SELECT engine_id, max(cycle) AS mc, max(health_index) AS hmax FROM reporting_readings GROUP BY engine_id),
+m AS (SELECT r.engine_id, avg(r.health_index) AS m FROM reporting_readings r JOIN e USING (engine_id)
+      WHERE r.cycle >= e.mc - 20 GROUP BY r.engine_id)
+SELECT e.engine_id,
+       CAST(CASE WHEN m.m > 0 AND e.hmax < 0.75 THEN floor((0.75 - e.hmax) / (m.m / 20)) END AS BIGINT)
+           AS cycles_to_critical
+FROM e LEFT JOIN m USING (engine_id)
+"""
+
+HEALTH_STAGE_COLOR_SQL = """
+SELECT engine_id, max(health_stage) AS stage,
+       CASE max(health_stage) WHEN 'Critical' THEN '#ef4444' WHEN 'Severe' THEN '#f97316'
+            WHEN 'Moderate' THEN '#f59e0b' WHEN 'Early' THEN '#84cc16' WHEN 'Healthy' THEN '#22c55e'
+            ELSE '#94a3b8' END AS color
+FROM reporting_readings GROUP BY engine_id
+"""
+
+RUL_VS_FLEET_AVG_SQL = _with_summary("""
+SELECT engine_id, total_rul - (SELECT avg(total_rul) FROM es) AS rul_vs_fleet_avg FROM es
+""")
+
+LIFE_ELAPSED_PCT_SQL = _with_summary("""
+, f AS (SELECT engine_id, max(cycle) AS c FROM reporting_readings GROUP BY engine_id)
+SELECT f.engine_id, CASE WHEN es.max_cycle IS NULL OR es.max_cycle = 0 THEN 0.0
+                         ELSE 100.0 * f.c / es.max_cycle END AS life_elapsed_pct
+FROM f LEFT JOIN es USING (engine_id)
+""")
+
+SELECT_FLEET_SQL = _with_summary("""
+SELECT r.* FROM reporting_readings r
+WHERE r.engine_id IN (SELECT engine_id FROM es WHERE primary_regime = 'mid_lo')
+  AND r.health_stage IN ('Critical', 'Severe')
+""")
+
+APPLY_ROLE_FILTER_SQL = _with_summary("""
+SELECT r.* FROM reporting_readings r
+WHERE r.engine_id IN (SELECT engine_id FROM es WHERE primary_regime = 'mid_lo')
+""")

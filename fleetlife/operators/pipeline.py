@@ -101,3 +101,169 @@ def engine_summary(readings: DataFrame) -> DataFrame:
         stage["s"].alias("failure_stage"),
     )
 
+
+
+# Reference SQL (DuckDB) of the engine summary over the staged readings, as a
+# CTE named ``es`` that other reference queries build on.
+ENGINE_SUMMARY_CTE = """
+es_base AS (
+    SELECT engine_id, CAST(max(cycle) AS BIGINT) AS max_cycle, CAST(max(rul) AS BIGINT) AS total_rul,
+           min(health_index) AS min_health, avg(health_index) AS mean_health
+    FROM reporting_readings GROUP BY engine_id),
+es_final AS (
+    SELECT engine_id, max(health_index) AS final_health FROM (
+        SELECT engine_id, cycle, health_index, max(cycle) OVER (PARTITION BY engine_id) AS mc
+        FROM reporting_readings WHERE health_index IS NOT NULL) t
+    WHERE cycle = mc GROUP BY engine_id),
+es_stage AS (
+    SELECT engine_id, min(health_stage) AS failure_stage FROM (
+        SELECT engine_id, cycle, health_stage, max(cycle) OVER (PARTITION BY engine_id) AS mc
+        FROM reporting_readings) t
+    WHERE cycle = mc GROUP BY engine_id),
+es_mode AS (
+    SELECT engine_id, op_regime AS primary_regime FROM (
+        SELECT engine_id, op_regime,
+               row_number() OVER (PARTITION BY engine_id ORDER BY count(*) DESC, op_regime) AS rn
+        FROM reporting_readings WHERE op_regime IS NOT NULL GROUP BY engine_id, op_regime) t
+    WHERE rn = 1),
+es AS (
+    SELECT b.engine_id, b.max_cycle, b.total_rul, f.final_health, b.min_health, b.mean_health,
+           m.primary_regime, s.failure_stage
+    FROM es_base b LEFT JOIN es_final f USING (engine_id) LEFT JOIN es_mode m USING (engine_id)
+    LEFT JOIN es_stage s USING (engine_id))
+"""
+
+ENGINE_SUMMARY_SQL = "WITH " + ENGINE_SUMMARY_CTE + " SELECT * FROM es"
+
+
+# Reference SQL (DuckDB) of the cleaning chain over the raw training log, one
+# CTE per stage; each query's constant selects from the stage it computes.
+def _cleaning_chain(cfg: FleetConfig = DEFAULT_CONFIG) -> str:
+    from fleetlife.config import ALL_SENSORS, SETTING_COLUMNS
+    values = SETTING_COLUMNS + ALL_SENSORS
+    inf, flat, falling = cfg.informative, cfg.always_dropped, cfg.decreasing
+    sets = ", ".join(SETTING_COLUMNS)
+    nan_free = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in values)
+    fills = ", ".join(
+        f"coalesce({s}, last_value({s} IGNORE NULLS) OVER w1, first_value({s} IGNORE NULLS) OVER w2) AS {s}"
+        for s in ALL_SENSORS)
+    medians = ", ".join(f"median({s}) AS {s}" for s in ALL_SENSORS)
+    imputed = ", ".join(f"coalesce(f.{s}, med.{s}) AS {s}" for s in ALL_SENSORS)
+    prof = " UNION ALL ".join(
+        f"SELECT '{s}' AS sensor, avg({s}) AS mean, stddev_samp({s}) AS std FROM imp" for s in ALL_SENSORS)
+    flat_list = ", ".join(f"'{s}'" for s in flat)
+    keep = ", ".join(f"max(CASE WHEN sensor = '{s}' AND NOT dropped THEN 1 ELSE 0 END) AS k_{s}" for s in inf)
+    quart = ", ".join(f"quantile_cont({s}, 0.25) AS q1_{s}, quantile_cont({s}, 0.75) AS q3_{s}" for s in inf)
+    k = cfg.iqr_factor
+    fences = ", ".join(f"q1_{s} - {k} * (q3_{s} - q1_{s}) AS lo_{s}, q3_{s} + {k} * (q3_{s} - q1_{s}) AS hi_{s}"
+                       for s in inf)
+    clipped = ", ".join(
+        f"CASE WHEN k_{s} = 0 THEN NULL WHEN {s} < lo_{s} THEN lo_{s} WHEN {s} > hi_{s} THEN hi_{s} "
+        f"ELSE {s} END AS {s}" for s in inf)
+    mm = ", ".join(f"min({s}) AS mn_{s}, max({s}) AS mx_{s}" for s in inf)
+
+    def norm(s):
+        n = f"(({s} - mn_{s}) / CASE WHEN mx_{s} = mn_{s} THEN 1 ELSE mx_{s} - mn_{s} END)"
+        return f"(1 - {n})" if s in falling else n
+
+    total = " + ".join(f"coalesce({norm(s)}, 0)" for s in inf)
+    count = " + ".join(f"CASE WHEN {norm(s)} IS NULL THEN 0 ELSE 1 END" for s in inf)
+    e1, e2, e3 = cfg.stage_edges
+    st = cfg.stage_labels
+    return f"""
+v0 AS (SELECT engine_id, cycle, {nan_free} FROM engine_readings
+       WHERE engine_id IS NOT NULL AND cycle IS NOT NULL AND cycle > 0),
+vd AS (SELECT DISTINCT * FROM v0),
+v AS (SELECT vd.* FROM vd JOIN (SELECT engine_id, cycle FROM vd GROUP BY engine_id, cycle
+                                HAVING count(*) = 1) u USING (engine_id, cycle)),
+f AS (SELECT engine_id, cycle, {sets}, {fills} FROM v
+      WINDOW w1 AS (PARTITION BY engine_id ORDER BY cycle ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             w2 AS (PARTITION BY engine_id ORDER BY cycle ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+med AS (SELECT {medians} FROM f),
+imp AS (SELECT f.engine_id, f.cycle, {", ".join("f." + c for c in SETTING_COLUMNS)}, {imputed} FROM f, med),
+prof AS (SELECT sensor, mean, std, std / (abs(mean) + 1e-9) AS cv,
+                coalesce(std / (abs(mean) + 1e-9) < {cfg.variation_threshold}, false) AS low_variation
+         FROM ({prof}) p),
+sel AS (SELECT sensor, sensor IN ({flat_list}) OR low_variation AS dropped,
+               CASE WHEN sensor IN ({flat_list}) THEN 'fixed' WHEN low_variation THEN 'low_variation' END AS reason
+        FROM prof),
+kp AS (SELECT {keep} FROM sel),
+fence AS (SELECT {fences} FROM (SELECT {quart} FROM imp) q),
+clip AS (SELECT engine_id, cycle, {sets}, {clipped} FROM imp, fence, kp),
+mm AS (SELECT {mm} FROM clip),
+hi AS (SELECT engine_id, cycle,
+              CASE WHEN ({count}) = 0 THEN NULL
+                   ELSE round_even(({total}) / ({count}) * 10000, 0) / 10000 END AS health_index
+       FROM clip, mm),
+rb AS (SELECT min(op_setting_1) AS a1, max(op_setting_1) AS b1, min(op_setting_2) AS a2,
+              max(op_setting_2) AS b2 FROM v),
+rw AS (SELECT CASE WHEN a1 = b1 THEN a1 - CASE WHEN a1 = 0 THEN 0.001 ELSE 0.001 * abs(a1) END ELSE a1 END AS l1,
+              CASE WHEN a1 = b1 THEN b1 + CASE WHEN a1 = 0 THEN 0.001 ELSE 0.001 * abs(a1) END ELSE b1 END AS h1,
+              CASE WHEN a2 = b2 THEN a2 - CASE WHEN a2 = 0 THEN 0.001 ELSE 0.001 * abs(a2) END ELSE a2 END AS l2,
+              CASE WHEN a2 = b2 THEN b2 + CASE WHEN a2 = 0 THEN 0.001 ELSE 0.001 * abs(a2) END ELSE b2 END AS h2
+       FROM rb),
+reg AS (SELECT engine_id, cycle,
+               CASE WHEN op_setting_1 IS NULL THEN 'nan' WHEN op_setting_1 <= l1 + (h1 - l1) / 3 THEN 'lo'
+                    WHEN op_setting_1 <= l1 + 2 * ((h1 - l1) / 3) THEN 'mid' ELSE 'hi' END
+               || '_' ||
+               CASE WHEN op_setting_2 IS NULL THEN 'nan' WHEN op_setting_2 <= l2 + (h2 - l2) / 2 THEN 'lo'
+                    ELSE 'hi' END AS op_regime
+        FROM v, rw),
+lab AS (SELECT engine_id, cycle, CAST(last - cycle AS BIGINT) AS rul,
+               CAST(least(last - cycle, {cfg.rul_cap}) AS BIGINT) AS rul_capped,
+               CASE WHEN least(last - cycle, {cfg.rul_cap}) < {e1} THEN '{st[0]}'
+                    WHEN least(last - cycle, {cfg.rul_cap}) < {e2} THEN '{st[1]}'
+                    WHEN least(last - cycle, {cfg.rul_cap}) < {e3} THEN '{st[2]}'
+                    WHEN least(last - cycle, {cfg.rul_cap}) < {cfg.rul_cap} THEN '{st[3]}'
+                    ELSE '{st[4]}' END AS health_stage,
+               round_even(CAST(cycle AS DOUBLE) / last * 10000, 0) / 10000 AS cycle_pct
+        FROM (SELECT engine_id, cycle, max(cycle) OVER (PARTITION BY engine_id) AS last FROM v) t),
+master AS (SELECT c.engine_id, c.cycle, {", ".join("c." + x for x in SETTING_COLUMNS)},
+                  {", ".join("c." + s for s in inf)}, lab.rul, lab.rul_capped, lab.health_stage,
+                  hi.health_index, reg.op_regime, lab.cycle_pct
+           FROM clip c JOIN lab USING (engine_id, cycle) JOIN hi USING (engine_id, cycle)
+           JOIN reg USING (engine_id, cycle))
+"""
+
+
+def _rolling_sql(cfg: FleetConfig = DEFAULT_CONFIG) -> str:
+    parts = []
+    for s in cfg.informative:
+        for w in cfg.rolling_windows:
+            frame = (f"OVER (PARTITION BY engine_id ORDER BY cycle ROWS BETWEEN {w - 1} PRECEDING "
+                     f"AND CURRENT ROW)")
+            parts.append(f"SELECT engine_id, cycle, '{s}' AS sensor, CAST({w} AS INTEGER) AS window_size, "
+                         f"avg({s}) {frame} AS roll_mean, coalesce(stddev_samp({s}) {frame}, 0) AS roll_std "
+                         f"FROM clip")
+    return " UNION ALL ".join(parts)
+
+
+def _null_profile_sql() -> str:
+    from fleetlife.config import RAW_COLUMNS
+    parts = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) AS null_count, "
+        f"100.0 * (count(*) - count({c})) / count(*) AS null_pct FROM v" for c in RAW_COLUMNS)
+    return f"SELECT * FROM ({parts}) p WHERE null_count > 0"
+
+
+_CHAIN = "WITH " + _cleaning_chain()
+VALIDATE_READINGS_SQL = _CHAIN + " SELECT * FROM v"
+NULL_PROFILE_SQL = _CHAIN + " " + _null_profile_sql()
+IMPUTE_SENSORS_SQL = _CHAIN + " SELECT * FROM imp"
+VARIATION_PROFILE_SQL = _CHAIN + " SELECT * FROM prof"
+SELECT_SENSORS_SQL = _CHAIN + " SELECT * FROM sel"
+CLIP_OUTLIERS_SQL = _CHAIN + " SELECT * FROM clip"
+OUTLIER_COUNTS_SQL = _CHAIN + " " + " UNION ALL ".join(
+    f"SELECT '{s}' AS sensor, lo_{s} AS lower_fence, hi_{s} AS upper_fence, "
+    f"CAST(count(*) FILTER (WHERE imp.{s} < lo_{s} OR imp.{s} > hi_{s}) AS BIGINT) AS outliers "
+    f"FROM imp, fence, kp WHERE k_{s} = 1 GROUP BY lo_{s}, hi_{s}"
+    for s in DEFAULT_CONFIG.informative)
+LABEL_RUL_SQL = _CHAIN + " SELECT * FROM lab"
+ROLLING_SENSOR_FEATURES_SQL = _CHAIN + " " + _rolling_sql()
+HEALTH_INDEX_SQL = _CHAIN + " SELECT * FROM hi"
+OPERATIONAL_REGIME_SQL = _CHAIN + " SELECT * FROM reg"
+CLEANED_MASTER_SQL = _CHAIN + " SELECT * FROM master"
+READINGS_FACT_SQL = _CHAIN + " SELECT " + ", ".join(FACT_COLUMNS) + " FROM master"
+SENSOR_TRENDS_SQL = _CHAIN + " SELECT " + ", ".join(TREND_COLUMNS) + " FROM master"
+EXPORT_MARTS_SQL = (_CHAIN + ", " + ENGINE_SUMMARY_CTE.replace("reporting_readings", "master")
+                    + " SELECT * FROM es")

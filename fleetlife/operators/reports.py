@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.config import DEFAULT_CONFIG, FleetConfig
-from fleetlife.functions.columns import round_half_up
+from fleetlife.functions.columns import mean_rounded, round_half_up
 
 
 def stage_distribution(readings: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def sensor_statistics(readings: DataFrame, config: FleetConfig = DEFAULT_CONFIG)
     cols = list(config.sensor_stat_columns)
     stats = readings.agg(*[F.struct(
         F.lit(c).alias("sensor"), F.min(c).alias("min_val"), F.max(c).alias("max_val"),
-        round_half_up(F.avg(c), 2).alias("avg_val"),
+        mean_rounded(c, 2).alias("avg_val"),
         round_half_up(F.stddev_samp(c), 3).alias("std_val")).alias(c) for c in cols])
     return stats.select(F.inline(F.array(*[F.col(c) for c in cols])))
 
@@ -141,3 +141,76 @@ def value_counts(readings: DataFrame, columns: Sequence[str] = ("op_regime", "he
     return (readings.select(F.inline(pairs))
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("long").alias("count"))
             .orderBy("column_name", F.desc("count"), "value"))
+
+
+def _with_summary(body: str) -> str:
+    from fleetlife.operators.pipeline import ENGINE_SUMMARY_CTE
+    return "WITH " + ENGINE_SUMMARY_CTE + body
+
+
+# Reference SQL (DuckDB) of the reports over the staged readings.
+STAGE_DISTRIBUTION_SQL = """
+SELECT health_stage, CAST(count(*) AS BIGINT) AS row_count,
+       round(CAST(100 AS DOUBLE) * count(*) / (SELECT count(*) FROM reporting_readings), 1) AS pct_of_total,
+       round(avg(rul_capped), 1) AS avg_rul
+FROM reporting_readings GROUP BY health_stage
+"""
+
+CLOSEST_TO_FAILURE_SQL = _with_summary("""
+, p AS (SELECT engine_id, max(cycle) AS last_cycle, min(rul_capped) AS current_rul,
+               max(health_index) AS peak_health_index FROM reporting_readings GROUP BY engine_id)
+SELECT p.engine_id, p.last_cycle, p.current_rul, p.peak_health_index, es.failure_stage
+FROM p JOIN es USING (engine_id) ORDER BY current_rul, engine_id LIMIT 10
+""")
+
+ANOMALY_SUMMARY_SQL = """
+SELECT anomaly_type, severity, CAST(count(*) AS BIGINT) AS occurrences,
+       CAST(count(DISTINCT engine_id) AS BIGINT) AS engines_affected
+FROM anomaly_history GROUP BY anomaly_type, severity
+"""
+
+SENSOR_STATISTICS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS sensor, min({c}) AS min_val, max({c}) AS max_val, round(avg(CAST({c} AS DECIMAL(38,10))), 2) AS avg_val, "
+    f"round(stddev_samp({c}), 3) AS std_val FROM reporting_readings"
+    for c in DEFAULT_CONFIG.sensor_stat_columns)
+
+DATASET_PROFILE_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(25 AS BIGINT) AS column_count,
+       CAST(count(DISTINCT engine_id) AS BIGINT) AS engine_count,
+       min(rul) AS min_rul, max(rul) AS max_rul, min(rul_capped) AS min_rul_capped,
+       max(rul_capped) AS max_rul_capped, avg(health_index) AS health_mean,
+       stddev_samp(health_index) AS health_std
+FROM reporting_readings
+"""
+
+LIFESPAN_HISTOGRAM_SQL = """
+WITH t AS (SELECT engine_id, CAST(max(rul) AS DOUBLE) AS v FROM reporting_readings GROUP BY engine_id),
+r AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM t),
+b AS (SELECT i AS bin, lo + (i - 1) * ((hi - lo) / 30) AS bin_start, lo + i * ((hi - lo) / 30) AS bin_end, hi
+      FROM r, range(1, 31) g(i))
+SELECT CAST(b.bin AS BIGINT) AS bin, b.bin_start, b.bin_end, CAST(count(t.v) AS BIGINT) AS engine_count
+FROM b LEFT JOIN t ON t.v >= b.bin_start AND (t.v < b.bin_end OR (b.bin = 30 AND t.v <= b.hi))
+GROUP BY b.bin, b.bin_start, b.bin_end ORDER BY b.bin
+"""
+
+SAMPLE_TRAJECTORIES_SQL = """
+SELECT engine_id, cycle, cycle_pct, health_index FROM reporting_readings
+WHERE engine_id IN (SELECT DISTINCT engine_id FROM reporting_readings ORDER BY engine_id LIMIT 10)
+"""
+
+SENSOR_RUL_CORRELATION_SQL = "WITH c AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS sensor, corr({c}, CAST(rul_capped AS DOUBLE)) AS correlation FROM reporting_readings "
+    f"WHERE {c} IS NOT NULL AND rul_capped IS NOT NULL"
+    for c in DEFAULT_CONFIG.informative) + """)
+SELECT sensor, correlation,
+       CAST(row_number() OVER (ORDER BY abs(correlation) DESC, sensor) AS BIGINT) AS rank
+FROM c WHERE correlation IS NOT NULL AND NOT isnan(correlation)
+"""
+
+VALUE_COUNTS_SQL = """
+SELECT 'op_regime' AS column_name, op_regime AS value, CAST(count(*) AS BIGINT) AS count
+FROM reporting_readings GROUP BY op_regime
+UNION ALL
+SELECT 'health_stage', health_stage, CAST(count(*) AS BIGINT) FROM reporting_readings GROUP BY health_stage
+"""

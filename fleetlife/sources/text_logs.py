@@ -107,3 +107,35 @@ def read_sensor_log(spark: SparkSession, path: str) -> DataFrame:
     parsed = lines.filter(F.length(trimmed(F.col("value"))) > 0).select(*parse_fields(F.col("value")))
     return parsed.filter(F.col("engine_id").isNotNull() & (F.col("cycle") > 0))
 
+
+
+# Reference SQL (DuckDB) of the two readers over the line table.
+def _ingest_sql() -> str:
+    tok = "regexp_split_to_array(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), '\\s+')"
+    num = ("CASE WHEN regexp_full_match(t[{i}], '" + NUMBER_PATTERN.strip("^$")
+           + "') THEN TRY_CAST(t[{i}] AS DOUBLE) END")
+    cols = []
+    for i, name in enumerate(RAW_COLUMNS, start=1):
+        n = num.format(i=i)
+        cols.append(f"TRY_CAST(trunc({n}) AS BIGINT) AS {name}" if name in ("engine_id", "cycle")
+                    else f"{n} AS {name}")
+    return f"""
+WITH s AS (SELECT file_name, line_no, {tok} AS t FROM log_lines
+           WHERE starts_with(file_name, 'test_')
+             AND length(regexp_replace(line, '^\\s+|\\s+$', '', 'g')) > 0),
+p AS (SELECT file_name, line_no, {", ".join(cols)} FROM s)
+SELECT * FROM p WHERE engine_id IS NOT NULL AND cycle > 0
+"""
+
+
+INGEST_TEST_LOGS_SQL = _ingest_sql()
+
+READ_RUL_LABELS_SQL = """
+WITH s AS (SELECT file_name, line_no, regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS v FROM log_lines
+           WHERE starts_with(file_name, 'rul_') AND length(regexp_replace(line, '^\\s+|\\s+$', '', 'g')) > 0)
+SELECT 'test_' || substr(file_name, 5) AS test_file,
+       CAST(row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS BIGINT) AS engine_id,
+       TRY_CAST(trunc(CASE WHEN regexp_full_match(v, '""" + NUMBER_PATTERN.strip("^$") + """')
+                           THEN TRY_CAST(v AS DOUBLE) END) AS BIGINT) AS rul
+FROM s
+"""

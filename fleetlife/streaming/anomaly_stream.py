@@ -17,8 +17,6 @@ checkpoint makes the query resume where it stopped.
 from __future__ import annotations
 
 import datetime as dt
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +36,7 @@ def _batch_writer(store_dir: str, prefix: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         run_id = f"{prefix}-{batch_id:09d}"
         spark = batch.sparkSession
-        log = (spark.read.parquet(os.path.join(store_dir, "anomaly_log"))
+        log = (read_anomaly_log(spark, store_dir, keep_run=True)
                .filter(F.col("run_id") != run_id).drop("run_id"))
         events = batch.withColumn("_rule", F.when(F.col("anomaly_type") == "CRITICAL_RUL", 1).otherwise(0))
         stamped = assign_ids(events, log, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
