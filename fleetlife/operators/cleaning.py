@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlife.config import ALL_SENSORS, DEFAULT_CONFIG, KEY_COLUMNS, RAW_COLUMNS, SETTING_COLUMNS, FleetConfig
 from fleetlife.functions.columns import nan_to_null
 from fleetlife.plans.segments import fill_forward_backward
+from fleetlife.session import cut_lineage
 
 VALUE_COLUMNS = SETTING_COLUMNS + ALL_SENSORS
 
@@ -62,18 +63,14 @@ def _reject_reason() -> F.Column:
 def resolve_keys(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Collapse exact repeats and split off keys that still carry several rows.
 
-    One shuffle on the key: every key's distinct rows are gathered with a
-    partially aggregated ``collect_set``, so exact repeats collapse map-side.
+    One shuffle on the key: the rows are hash-partitioned by the key, which also
+    satisfies the all-column de-duplication and the per-key count that follow.
     Returns ``(kept, conflicting)``; nulls match nulls when comparing rows.
     """
-    rest = [c for c in df.columns if c not in keys]
-    grouped = df.groupBy(*keys).agg(F.collect_set(F.struct(*rest)).alias("_rows"))
-    kept = (grouped.filter(F.size("_rows") == 1)
-            .select(*keys, F.col("_rows")[0].alias("_r"))
-            .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]))
-    conflicting = (grouped.filter(F.size("_rows") > 1)
-                   .select(*keys, F.explode("_rows").alias("_r"))
-                   .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]))
+    distinct = df.repartition(*keys).dropDuplicates()
+    counted = distinct.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    kept = counted.filter(F.col("_n") == 1).drop("_n")
+    conflicting = counted.filter(F.col("_n") > 1).drop("_n")
     return kept.select(*df.columns), conflicting.select(*df.columns)
 
 
@@ -100,13 +97,24 @@ def null_profile(df: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFra
 
 
 def impute_sensors(df: DataFrame, sensors: Sequence[str] = ALL_SENSORS,
-                   config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+                   config: FleetConfig = DEFAULT_CONFIG, checkpoint: bool = True) -> DataFrame:
     """Per engine, fill each sensor forward then backward in cycle order; then fill
-    what is left with the sensor's global median taken after that step."""
+    what is left with the sensor's global median taken after that step.
+
+    The filled frame is read by two passes, so its lineage is cut first (when
+    ``checkpoint``).  Medians are computed only for sensors that still have
+    nulls, which after filling are those an engine never reported.
+    """
     filled = fill_forward_backward(df, sensors, size=config.segment_cycles)
-    medians = filled.agg(*[F.median(c).alias(c) for c in sensors]).first()
+    if checkpoint:
+        filled = cut_lineage(filled)
+    left = filled.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in sensors]).first()
+    gaps = [c for c in sensors if left[c]]
+    if not gaps:
+        return filled
+    medians = filled.agg(*[F.median(c).alias(c) for c in gaps]).first()
     return filled.withColumns({
-        c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double")) for c in sensors
+        c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double")) for c in gaps
         if medians[c] is not None
     })
 

@@ -43,9 +43,7 @@ def build_master(raw: DataFrame, config: FleetConfig = DEFAULT_CONFIG,
     """
     validated = cleaning.validate_readings(raw)
     readings = cut_lineage(validated.readings) if checkpoint else validated.readings
-    imputed = cleaning.impute_sensors(readings, config=config)
-    if checkpoint:
-        imputed = cut_lineage(imputed)
+    imputed = cleaning.impute_sensors(readings, config=config, checkpoint=checkpoint)
     selection = cleaning.select_sensors(cleaning.variation_profile(imputed, config=config), config)
     kept = cleaning.kept_informative(selection, config)
     fences = cleaning.quartiles(imputed, kept)

@@ -31,16 +31,26 @@ def whole(token: Column) -> Column:
     return number(token).try_cast("long")
 
 
-def parse_fields(line: Column) -> list[Column]:
-    """The 26 reading columns from one line; missing fields are null, extra ones ignored."""
-    fields = F.split(trimmed(line), r"\s+")
+def parse_fields(values: Column) -> list[Column]:
+    """The 26 reading columns from a line's parsed numbers; missing fields are
+    null, extra ones ignored; keys are truncated toward zero."""
     out = []
     for i, name in enumerate(RAW_COLUMNS):
-        token = F.get(fields, i)
-        out.append((whole(token) if name in ("engine_id", "cycle") else number(token)).alias(name))
+        v = F.get(values, i)
+        out.append((v.try_cast("long") if name in ("engine_id", "cycle") else v).alias(name))
     return out
 
 
+def parsed_numbers(line: Column) -> Column:
+    """Every field of the line read as a number, in one array (parsed once per line)."""
+    return F.transform(split_fields(line), number)
+
+
+def split_fields(line: Column) -> Column:
+    """The white-space separated fields of a trimmed line."""
+    return F.split(trimmed(line), r"\s+")
+
+
 @dataclass
 class IngestedLogs:
     readings: DataFrame
@@ -62,9 +72,10 @@ def parse_test_logs(lines: DataFrame, prefix: str = "test_") -> IngestedLogs:
     go to the quarantine with the reason.  Engine numbers are local to each file.
     """
     src = lines.filter(F.col("file_name").startswith(prefix))
-    parsed = (src.filter(F.length(trimmed(F.col("line"))) > 0)
+    values = (src.filter(F.length(trimmed(F.col("line"))) > 0)
               .select("file_name", F.col("line_no").cast("long").alias("line_no"), "line",
-                      *parse_fields(F.col("line"))))
+                      parsed_numbers(F.col("line")).alias("_v")))
+    parsed = values.select("file_name", "line_no", "line", *parse_fields(F.col("_v")))
     reason = (F.when(F.col("engine_id").isNull(), "no_engine_id")
               .when(F.col("cycle").isNull(), "no_cycle")
               .when(F.col("cycle") <= 0, "non_positive_cycle"))
@@ -104,7 +115,9 @@ def read_sensor_log(spark: SparkSession, path: str) -> DataFrame:
     keep provenance and a quarantine.
     """
     lines = spark.read.text(path)
-    parsed = lines.filter(F.length(trimmed(F.col("value"))) > 0).select(*parse_fields(F.col("value")))
+    values = (lines.filter(F.length(trimmed(F.col("value"))) > 0)
+              .select(parsed_numbers(F.col("value")).alias("_v")))
+    parsed = values.select(*parse_fields(F.col("_v")))
     return parsed.filter(F.col("engine_id").isNotNull() & (F.col("cycle") > 0))
 
 
