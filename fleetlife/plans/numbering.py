@@ -15,18 +15,19 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], start: int = 0,
                 name: str = "row_number") -> DataFrame:
     """Add ``name`` = ``start`` + the row's 0-based rank in ``order``.
 
-    Rows are range-partitioned and sorted in parallel; the range-partitioned data
-    is checkpointed so that partition ids stay fixed, then each partition's count
-    (one row per partition, so bounded by the partition count) gives its offset.
+    Rows are range-partitioned and sorted in parallel; each row's partition (the
+    range it fell in) and its position inside it are recorded and written to the
+    shared checkpoint folder, so both stay fixed.  Each partition's count (one
+    row per partition, so bounded by the partition count) gives its offset.
     Equal rows may take either of their numbers.
     """
-    ranged = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order))
-    tagged = (ranged.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = cut_lineage(ranged.withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     per_part = sorted(tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"),
                                                  F.min("_mid").alias("first")).collect())
     if not per_part:
-        return ranged.withColumn(name, F.lit(None).cast("long"))
+        return tagged.drop("_pid", "_mid").withColumn(name, F.lit(None).cast("long"))
     offsets = [0] + list(accumulate(r["n"] for r in per_part))[:-1]
     base = F.create_map(*[x for r, off in zip(per_part, offsets)
                           for x in (F.lit(r["_pid"]), F.lit(start + off - r["first"]))])

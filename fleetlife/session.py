@@ -57,9 +57,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and
+    read it back.
+
+    The plan runs once, the table survives executor loss, and later passes read
+    compressed columns with statistics instead of recomputing the lineage.
+    """
+    path = os.path.join(checkpoint_root(df.sparkSession), "fleetlife", "cuts", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -154,3 +154,10 @@ def test_number_rows_is_gap_free(spark, n):
     df = spark.range(0, 500).select((F.col("id") % 37).alias("k")).repartition(n)
     got = sorted(r["row_number"] for r in number_rows(df, ["k"], start=10).collect())
     assert got == list(range(10, 510))
+
+
+def test_number_rows_follows_the_order(spark):
+    from fleetlife.plans.numbering import number_rows
+    df = spark.range(0, 3000).select(((F.col("id") * 7919) % 3000).alias("k")).repartition(5)
+    got = [(r["k"], r["row_number"]) for r in number_rows(df, ["k"], start=1).collect()]
+    assert sorted(got) == [(k, k + 1) for k in range(3000)]
