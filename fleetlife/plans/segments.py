@@ -127,17 +127,20 @@ def with_halo(df: DataFrame, halo: int, order: Sequence[Column | str],
     d = d.join(segs, [*keys, SEG])
     local = Window.partitionBy(*keys, SEG).orderBy(*order)
     d = d.withColumn(POS, F.col("_start") + F.row_number().over(local) - 1)
-    main = d.withColumn(HALO, F.lit(False))
+    # Each row goes to its own segment and, when it is among the last ``halo``
+    # rows before a later segment's start, to that segment as a halo copy.
+    own = F.array(F.struct(F.col(SEG).alias("seg"), F.lit(False).alias("halo")))
     if halo > 0:
-        tail = d.filter(F.col(POS) >= F.col("_start") + F.col("_n") - halo)
-        targets = F.filter("_next", lambda s: (s["start"] - F.col(POS)) <= halo)
-        copies = (tail.withColumn("_t", F.explode(targets))
-                  .withColumn(SEG, F.col("_t.seg"))
-                  .withColumn(HALO, F.lit(True))
-                  .drop("_t"))
-        main = main.unionByName(copies)
-    main = main.drop("_n", "_start", "_next")
-    return main, Window.partitionBy(*keys, SEG).orderBy(POS)
+        near = F.filter("_next", lambda t: (t["start"] - F.col(POS)) <= halo)
+        copies = F.transform(near, lambda t: F.struct(t["seg"].alias("seg"), F.lit(True).alias("halo")))
+        targets = F.when(F.col(POS) >= F.col("_start") + F.col("_n") - halo, F.concat(own, copies)).otherwise(own)
+    else:
+        targets = own
+    out = (d.withColumn("_t", F.explode(targets))
+           .withColumn(SEG, F.col("_t.seg"))
+           .withColumn(HALO, F.col("_t.halo"))
+           .drop("_t", "_n", "_start", "_next"))
+    return out, Window.partitionBy(*keys, SEG).orderBy(POS)
 
 
 def lag_rows(df: DataFrame, outputs: Mapping[str, tuple[str, int]], order: Sequence[Column | str],
