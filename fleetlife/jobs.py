@@ -389,3 +389,8 @@ def engines_nearing_failure(spark: SparkSession, d: str) -> DataFrame:
 
 def refresh_dashboard_model(spark: SparkSession, d: str) -> DataFrame:
     return dashboard.refresh_dashboard_model(_staged(spark, d), _summary(spark, d), config=CFG)
+
+
+def label_test_split(spark: SparkSession, d: str) -> DataFrame:
+    lines = read_table(spark, d, "log_lines")
+    return labels.label_test_split(text_logs.ingest_test_logs(lines), text_logs.read_rul_labels(lines), CFG)

@@ -152,3 +152,16 @@ SELECT 'test_' || substr(file_name, 5) AS test_file,
                            THEN TRY_CAST(v AS DOUBLE) END) AS BIGINT) AS rul
 FROM s
 """
+
+LABEL_TEST_SPLIT_SQL = f"""
+WITH r AS ({INGEST_TEST_LOGS_SQL}), l AS ({READ_RUL_LABELS_SQL}),
+m AS (SELECT file_name, engine_id, max(cycle) AS mc FROM r GROUP BY file_name, engine_id),
+j AS (SELECT r.file_name, r.line_no, r.engine_id, r.cycle, CAST(l.rul + m.mc - r.cycle AS BIGINT) AS rul
+      FROM r JOIN m USING (file_name, engine_id)
+      LEFT JOIN l ON l.test_file = r.file_name AND l.engine_id = r.engine_id)
+SELECT *, CAST(least(rul, 125) AS BIGINT) AS rul_capped,
+       CASE WHEN least(rul, 125) < 25 THEN 'Critical' WHEN least(rul, 125) < 50 THEN 'Severe'
+            WHEN least(rul, 125) < 100 THEN 'Moderate' WHEN least(rul, 125) < 125 THEN 'Early'
+            WHEN rul IS NOT NULL THEN 'Healthy' END AS health_stage
+FROM j
+"""
