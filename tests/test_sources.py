@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlife.operators import anomalies, cleaning
 from fleetlife.operators.pipeline import build_master, readings_fact
