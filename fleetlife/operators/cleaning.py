@@ -74,15 +74,20 @@ def resolve_keys(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> tuple[Data
     return kept.select(*df.columns), conflicting.select(*df.columns)
 
 
+def drop_invalid_rows(df: DataFrame) -> ValidatedLog:
+    """Split typed rows into those with a usable key and those without (null
+    engine, null cycle, or a cycle of 0 or below), with the reason."""
+    tagged = df.withColumn("_reason", _reject_reason())
+    return ValidatedLog(tagged.filter(F.col("_reason").isNull()).drop("_reason"),
+                        tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"))
+
+
 def validate_readings(raw: DataFrame) -> ValidatedLog:
     """Type the raw log, drop rows without a usable key, collapse exact repeats and
     quarantine keys re-sent with different values.  One row per remaining key."""
-    typed = enforce_types(raw).withColumn("_reason", _reject_reason())
-    bad_key = typed.filter(F.col("_reason").isNotNull())
-    good = typed.filter(F.col("_reason").isNull()).drop("_reason")
-    kept, conflicting = resolve_keys(good)
-    rejected = (bad_key.withColumnRenamed("_reason", "reason")
-                .unionByName(conflicting.withColumn("reason", F.lit("conflicting_resend"))))
+    usable = drop_invalid_rows(enforce_types(raw))
+    kept, conflicting = resolve_keys(usable.readings)
+    rejected = usable.rejected.unionByName(conflicting.withColumn("reason", F.lit("conflicting_resend")))
     return ValidatedLog(kept.select(*RAW_COLUMNS), rejected)
 
 
@@ -110,13 +115,14 @@ def impute_sensors(df: DataFrame, sensors: Sequence[str] = ALL_SENSORS,
         filled = cut_lineage(filled)
     left = filled.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in sensors]).first()
     gaps = [c for c in sensors if left[c]]
-    if not gaps:
-        return filled
-    medians = filled.agg(*[F.median(c).alias(c) for c in gaps]).first()
-    return filled.withColumns({
-        c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double")) for c in gaps
-        if medians[c] is not None
-    })
+    return fill_median(filled, gaps) if gaps else filled
+
+
+def fill_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Fill the nulls of each column with its global median (one aggregate pass)."""
+    medians = df.agg(*[F.median(c).alias(c) for c in cols]).first()
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double"))
+                           for c in cols if medians[c] is not None})
 
 
 def variation_profile(df: DataFrame, sensors: Sequence[str] = ALL_SENSORS,
@@ -144,6 +150,13 @@ def kept_informative(selection: DataFrame, config: FleetConfig = DEFAULT_CONFIG)
     return [s for s in config.informative if s in kept]
 
 
+def drop_constant_sensors(df: DataFrame, selection: DataFrame) -> DataFrame:
+    """Drop the sensors the selection marks as dropped; absent names are ignored.
+    The selection has one row per sensor, so collecting it is cheap."""
+    dropped = [r["sensor"] for r in selection.filter(F.col("dropped")).select("sensor").collect()]
+    return df.drop(*[c for c in dropped if c in df.columns])
+
+
 @dataclass(frozen=True)
 class Fences:
     q1: float | None

@@ -122,6 +122,28 @@ def read_sensor_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as a line table ``(file_name, line_no, line)``.
+
+    Files are read line by line and split across tasks.  A line's number comes
+    from its file block's start offset and its position in the block: blocks
+    are ranked per file from per-block counts, so no file is numbered in a
+    single task.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+        F.col("value").alias("line"))
+    ranked, _ = with_halo(lines, 0, ["_block", "_mid"], key="file_name", cycle="_block", size=1)
+    return ranked.select("file_name", (F.col(POS) + 1).cast("long").alias("line_no"), "line")
+
+
+def read_rul_file(spark: SparkSession, path: str) -> DataFrame:
+    """Remaining-life labels from ``rul_*`` text files, one row per test engine."""
+    return read_rul_labels(read_log_lines(spark, path))
+
+
 # Reference SQL (DuckDB) of the two readers over the line table.
 def _ingest_sql() -> str:
     tok = "regexp_split_to_array(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), '\\s+')"

@@ -106,3 +106,28 @@ def test_stream_restart_does_not_repeat_events(spark, small_dir, scratch):
     assert _rows(out) == _rows(batch)
     full = store.read_anomaly_log(spark, os.path.join(scratch, "store"))
     assert full.select("anomaly_id").distinct().count() == full.count()
+
+
+def test_text_files_keep_line_order(spark, scratch):
+    # made-up raw files for the test, with CR line ends, blank lines and junk
+    folder = os.path.join(scratch, "raw")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "rul_x.txt"), "w", newline="") as fh:
+        fh.write("112\r\n\r\n 98 \r\nbad\r\n")
+    with open(os.path.join(folder, "test_x.txt"), "w") as fh:
+        for cycle in range(1, 301):
+            fh.write(f"1 {cycle} 0.1 0.2 100 " + " ".join(["1.5"] * 21) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")   # many blocks per file
+    try:
+        lines = text_logs.read_log_lines(spark, folder)
+        test_lines = lines.filter("file_name = 'test_x.txt'").orderBy("line_no").collect()
+        blocks = (spark.read.text(folder).select("_metadata.file_block_start").distinct().count())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert blocks > 3
+    assert [r["line_no"] for r in test_lines] == list(range(1, 301))
+    assert all(r["line"].split()[1] == str(r["line_no"]) for r in test_lines)
+    assert _rows(text_logs.read_rul_file(spark, os.path.join(folder, "rul_x.txt"))) == [
+        ("test_x.txt", 1, 112), ("test_x.txt", 2, 98), ("test_x.txt", 3, None)]
+    readings = text_logs.read_sensor_log(spark, os.path.join(folder, "test_x.txt"))
+    assert readings.count() == 300 and readings.agg({"cycle": "max"}).first()[0] == 300
