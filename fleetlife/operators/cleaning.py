@@ -115,12 +115,19 @@ def impute_sensors(df: DataFrame, sensors: Sequence[str] = ALL_SENSORS,
         filled = cut_lineage(filled)
     left = filled.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in sensors]).first()
     gaps = [c for c in sensors if left[c]]
-    return fill_median(filled, gaps) if gaps else filled
+    if not gaps:
+        return filled
+    return fill_median(filled, gaps, config.approx_quantiles, config.quantile_accuracy)
 
 
-def fill_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill the nulls of each column with its global median (one aggregate pass)."""
-    medians = df.agg(*[F.median(c).alias(c) for c in cols]).first()
+def fill_median(df: DataFrame, cols: Sequence[str], approx: bool = False,
+                accuracy: int = 10000) -> DataFrame:
+    """Fill the nulls of each column with its global median (one aggregate pass);
+    exact (mean of the two middle values on an even count) unless ``approx``."""
+    if approx:
+        medians = df.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in cols]).first()
+    else:
+        medians = df.agg(*[F.median(c).alias(c) for c in cols]).first()
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double"))
                            for c in cols if medians[c] is not None})
 
@@ -198,7 +205,8 @@ def clip_outliers(df: DataFrame, kept: Sequence[str], config: FleetConfig = DEFA
     An informative sensor that was dropped comes back as a column of nulls; the
     flat sensors are left out.  Nulls stay null.
     """
-    fences = fences if fences is not None else quartiles(df, kept)
+    if fences is None:
+        fences = quartiles(df, kept, config.approx_quantiles, config.quantile_accuracy)
     out = []
     for c in config.informative:
         if c not in kept:

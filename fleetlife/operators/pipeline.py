@@ -46,9 +46,10 @@ def build_master(raw: DataFrame, config: FleetConfig = DEFAULT_CONFIG,
     imputed = cleaning.impute_sensors(readings, config=config, checkpoint=checkpoint)
     selection = cleaning.select_sensors(cleaning.variation_profile(imputed, config=config), config)
     kept = cleaning.kept_informative(selection, config)
-    fences = cleaning.quartiles(imputed, kept)
+    fences = cleaning.quartiles(imputed, kept, config.approx_quantiles, config.quantile_accuracy)
     clipped = cleaning.clip_outliers(imputed, kept, config, fences=fences)
-    outliers = cleaning.outlier_counts(imputed, kept, config)
+    outliers = cleaning.outlier_counts(imputed, kept, config, approx=config.approx_quantiles,
+                                       accuracy=config.quantile_accuracy)
     bounds = labels.min_max(clipped, kept)
     regime_bounds = labels.min_max(readings, ["op_setting_1", "op_setting_2"])
     scored = clipped.withColumns({
