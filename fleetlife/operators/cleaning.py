@@ -144,6 +144,27 @@ def variation_profile(df: DataFrame, sensors: Sequence[str] = ALL_SENSORS,
                        F.coalesce(cv < F.lit(config.variation_threshold), F.lit(False)).alias("low_variation"))
 
 
+def column_stats(df: DataFrame, sensors: Sequence[str], settings: Sequence[str]) -> dict:
+    """Mean, sample std, min and max of each sensor and min/max of each setting,
+    in one aggregate pass (one collected row)."""
+    row = df.agg(*[F.avg(c).alias(f"mean_{c}") for c in sensors],
+                 *[F.stddev_samp(c).alias(f"std_{c}") for c in sensors],
+                 *[F.min(c).alias(f"min_{c}") for c in list(sensors) + list(settings)],
+                 *[F.max(c).alias(f"max_{c}") for c in list(sensors) + list(settings)]).first()
+    return row.asDict()
+
+
+def profile_from_stats(stats: dict, sensors: Sequence[str], config: FleetConfig = DEFAULT_CONFIG) -> list[tuple]:
+    """Variation profile rows ``(sensor, mean, std, cv, low_variation)`` from
+    :func:`column_stats`, with the same arithmetic as :func:`variation_profile`."""
+    rows = []
+    for c in sensors:
+        mean, std = stats[f"mean_{c}"], stats[f"std_{c}"]
+        cv = None if std is None or mean is None else std / (abs(mean) + 1e-9)
+        rows.append((c, mean, std, cv, cv is not None and cv < config.variation_threshold))
+    return rows
+
+
 def select_sensors(profile: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per sensor: dropped (fixed list or low variation) and the reason."""
     fixed = F.col("sensor").isin(list(config.always_dropped))
@@ -223,10 +244,12 @@ def clip_outliers(df: DataFrame, kept: Sequence[str], config: FleetConfig = DEFA
 
 
 def outlier_counts(df: DataFrame, kept: Sequence[str], config: FleetConfig = DEFAULT_CONFIG,
-                   approx: bool = False, accuracy: int = 10000) -> DataFrame:
+                   approx: bool = False, accuracy: int = 10000,
+                   fences: dict[str, Fences] | None = None) -> DataFrame:
     """Per kept informative sensor: fences and values strictly outside them."""
     sensors = [c for c in config.informative if c in kept]
-    fences = quartiles(df, sensors, approx=approx, accuracy=accuracy)
+    if fences is None:
+        fences = quartiles(df, sensors, approx=approx, accuracy=accuracy)
     spark = df.sparkSession
     fields = [("sensor", T.StringType()), ("q1", T.DoubleType()), ("q3", T.DoubleType()),
               ("lower_fence", T.DoubleType()), ("upper_fence", T.DoubleType())]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.config import DEFAULT_CONFIG, FACT_COLUMNS, FleetConfig
+from fleetlife.config import ALL_SENSORS, DEFAULT_CONFIG, FACT_COLUMNS, FleetConfig
 from fleetlife.operators import cleaning, labels
 from fleetlife.operators.features import rolling_sensor_features
 from fleetlife.schemas import MASTER_COLUMNS, TREND_COLUMNS
@@ -44,14 +44,20 @@ def build_master(raw: DataFrame, config: FleetConfig = DEFAULT_CONFIG,
     validated = cleaning.validate_readings(raw)
     readings = cut_lineage(validated.readings) if checkpoint else validated.readings
     imputed = cleaning.impute_sensors(readings, config=config, checkpoint=checkpoint)
-    selection = cleaning.select_sensors(cleaning.variation_profile(imputed, config=config), config)
+    # One pass gives the variation profile, the sensors' range and the settings'
+    # range.  Clipping is monotone, so a clipped sensor's range is its raw range
+    # clipped to the fences.
+    stats = cleaning.column_stats(imputed, ALL_SENSORS, ("op_setting_1", "op_setting_2"))
+    profile = raw.sparkSession.createDataFrame(
+        cleaning.profile_from_stats(stats, ALL_SENSORS, config),
+        "sensor string, mean double, std double, cv double, low_variation boolean")
+    selection = cleaning.select_sensors(profile, config)
     kept = cleaning.kept_informative(selection, config)
     fences = cleaning.quartiles(imputed, kept, config.approx_quantiles, config.quantile_accuracy)
     clipped = cleaning.clip_outliers(imputed, kept, config, fences=fences)
-    outliers = cleaning.outlier_counts(imputed, kept, config, approx=config.approx_quantiles,
-                                       accuracy=config.quantile_accuracy)
-    bounds = labels.min_max(clipped, kept)
-    regime_bounds = labels.min_max(readings, ["op_setting_1", "op_setting_2"])
+    outliers = cleaning.outlier_counts(imputed, kept, config, fences=fences)
+    bounds = {c: _clipped_range(stats, c, fences[c], config) for c in kept}
+    regime_bounds = {c: (stats[f"min_{c}"], stats[f"max_{c}"]) for c in ("op_setting_1", "op_setting_2")}
     scored = clipped.withColumns({
         "health_index": labels.health_index_column(kept, bounds, config),
         "op_regime": labels.operational_regime_column(regime_bounds),
@@ -61,6 +67,18 @@ def build_master(raw: DataFrame, config: FleetConfig = DEFAULT_CONFIG,
     return MasterRun(master, rolling, validated.rejected, selection, outliers, kept)
 
 
+def _clipped_range(stats: dict, c: str, fences, config: FleetConfig):
+    lo, hi = stats[f"min_{c}"], stats[f"max_{c}"]
+    f_lo, f_hi = fences.bounds(config.iqr_factor)
+    if lo is None or f_lo is None:
+        return lo, hi
+
+    def clip(x):
+        return f_lo if x < f_lo else f_hi if x > f_hi else x
+
+    return clip(lo), clip(hi)
+
+
 def cleaned_master(raw: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """The cleaned, labelled master table: one row per validated engine and cycle."""
     return build_master(raw, config).master
