@@ -170,3 +170,26 @@ def test_master_with_approximate_quantiles_keeps_every_row(spark, small_dir):
     approx = build_master(raw, FleetConfig(approx_quantiles=True)).master
     assert approx.count() == exact.count()
     assert approx.columns == exact.columns
+
+
+def test_measure_selection_rules(spark):
+    facts = staged(spark, [(1, 1, 10, 0.2, "Healthy", "mid_lo"), (1, 11, 0, 0.6, "Critical", "mid_lo"),
+                           (2, 1, 30, None, "Early", "hi_hi"), (2, 2, 29, 0.3, "Early", "hi_hi"),
+                           (3, 0, 5, 0.1, "Severe", "hi_hi")],
+                   "engine_id long, cycle long, rul long, health_index double, health_stage string, op_regime string")
+    dim = engine_summary(facts)
+    sliced = measures.select_fleet(facts, dim, {"primary_regime": ["mid_lo"]})
+    # the fleet mean ignores slicers: total_rul is 10, 30 and 5, mean 15
+    assert [tuple(r) for r in measures.rul_vs_fleet_avg(sliced).collect()] == [(1, -5.0)]
+    role = measures.apply_role_filter(facts, dim, "hi_hi")
+    got = sorted(tuple(r) for r in measures.rul_vs_fleet_avg(role).collect())
+    assert got == [(2, 12.5), (3, -12.5)]        # the role filter does narrow the fleet
+    plain = measures.select_fleet(facts, dim)
+    rates = {r["engine_id"]: r["latest_degradation_rate"] for r in measures.latest_degradation_rate(plain).collect()}
+    assert rates[1] == pytest.approx(0.4) and rates[2] is None and rates[3] is None
+    pct = {r["engine_id"]: r["life_elapsed_pct"] for r in measures.life_elapsed_pct(plain).collect()}
+    assert pct == {1: 100.0, 2: 100.0, 3: 0.0}       # engine 3's max_cycle is 0
+    assert measures.fleet_risk_pct(plain).first()[0] == pytest.approx(2 / 3)
+    empty = measures.select_fleet(facts, dim, {"primary_regime": ["none"]})
+    assert measures.fleet_risk_pct(empty).first()[0] == 0.0
+    assert measures.total_engines(empty).first()[0] == 0
