@@ -9,6 +9,7 @@ from fleetlife.config import DEFAULT_CONFIG, FleetConfig
 from fleetlife.functions.columns import life_bucket
 from fleetlife.operators import measures
 from fleetlife.operators.labels import min_max, normalized
+from fleetlife.operators.pipeline import with_engine_summary
 
 
 def fleet_health_over_life(readings: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -149,18 +150,13 @@ def refresh_dashboard_model(readings: DataFrame, summary: DataFrame,
     return out
 
 
-def _with_summary(body: str) -> str:
-    from fleetlife.operators.pipeline import ENGINE_SUMMARY_CTE
-    return "WITH " + ENGINE_SUMMARY_CTE + body
-
-
 # Reference SQL (DuckDB) of the dashboard datasets over the staged readings.
 FLEET_HEALTH_OVER_LIFE_SQL = """
 SELECT round(cycle_pct * 20) / 20 AS life_pct_bucket, avg(health_index) AS fleet_health_score
 FROM reporting_readings GROUP BY 1
 """
 
-ENGINE_RISK_SCATTER_SQL = _with_summary(
+ENGINE_RISK_SCATTER_SQL = with_engine_summary(
     " SELECT engine_id, total_rul, final_health, failure_stage FROM es")
 
 ENGINE_HEALTH_TREND_SQL = """
@@ -208,7 +204,7 @@ SELECT life_pct_bucket, health_stage, CAST(engine_count AS BIGINT) AS engine_cou
 FROM c
 """
 
-ENGINES_NEARING_FAILURE_SQL = _with_summary("""
+ENGINES_NEARING_FAILURE_SQL = with_engine_summary("""
 SELECT engine_id, total_rul, final_health, failure_stage FROM es
 WHERE engine_id IN (SELECT engine_id FROM reporting_readings WHERE rul_capped < 50)
 ORDER BY final_health DESC NULLS LAST, engine_id

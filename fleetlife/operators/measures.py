@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.config import DEFAULT_CONFIG, FleetConfig
 from fleetlife.plans.joins import keep_engines
+from fleetlife.operators.pipeline import with_engine_summary
 
 
 @dataclass(frozen=True)
@@ -202,14 +203,9 @@ def life_elapsed_pct(sel: Selection, by: Sequence[str] = ("engine_id",)) -> Data
     return facts.join(dim, by, "left").select(*by, pct.alias("life_elapsed_pct"))
 
 
-def _with_summary(body: str) -> str:
-    from fleetlife.operators.pipeline import ENGINE_SUMMARY_CTE
-    return "WITH " + ENGINE_SUMMARY_CTE + body
-
-
 # Reference SQL (DuckDB) of each measure with no slicer set: the staged readings
 # are the facts and the engine summary (CTE ``es``) is the dimension.
-TOTAL_ENGINES_SQL = _with_summary(
+TOTAL_ENGINES_SQL = with_engine_summary(
     " SELECT CAST(count(DISTINCT engine_id) AS BIGINT) AS total_engines FROM es")
 
 AVG_RUL_SQL = "SELECT op_regime, avg(rul_capped) AS avg_rul FROM reporting_readings GROUP BY op_regime"
@@ -226,7 +222,7 @@ SELECT CAST(count(DISTINCT engine_id) FILTER (WHERE health_index > 0.50) AS BIGI
 FROM reporting_readings
 """
 
-FLEET_RISK_PCT_SQL = _with_summary("""
+FLEET_RISK_PCT_SQL = with_engine_summary("""
 , r AS (SELECT count(DISTINCT engine_id) FILTER (WHERE health_stage IN ('Critical', 'Severe')) AS n
         FROM reporting_readings),
 t AS (SELECT count(DISTINCT engine_id) AS n FROM es)
@@ -259,24 +255,24 @@ SELECT engine_id, max(health_stage) AS stage,
 FROM reporting_readings GROUP BY engine_id
 """
 
-RUL_VS_FLEET_AVG_SQL = _with_summary("""
+RUL_VS_FLEET_AVG_SQL = with_engine_summary("""
 SELECT engine_id, total_rul - (SELECT avg(total_rul) FROM es) AS rul_vs_fleet_avg FROM es
 """)
 
-LIFE_ELAPSED_PCT_SQL = _with_summary("""
+LIFE_ELAPSED_PCT_SQL = with_engine_summary("""
 , f AS (SELECT engine_id, max(cycle) AS c FROM reporting_readings GROUP BY engine_id)
 SELECT f.engine_id, CASE WHEN es.max_cycle IS NULL OR es.max_cycle = 0 THEN 0.0
                          ELSE 100.0 * f.c / es.max_cycle END AS life_elapsed_pct
 FROM f LEFT JOIN es USING (engine_id)
 """)
 
-SELECT_FLEET_SQL = _with_summary("""
+SELECT_FLEET_SQL = with_engine_summary("""
 SELECT r.* FROM reporting_readings r
 WHERE r.engine_id IN (SELECT engine_id FROM es WHERE primary_regime = 'mid_lo')
   AND r.health_stage IN ('Critical', 'Severe')
 """)
 
-APPLY_ROLE_FILTER_SQL = _with_summary("""
+APPLY_ROLE_FILTER_SQL = with_engine_summary("""
 SELECT r.* FROM reporting_readings r
 WHERE r.engine_id IN (SELECT engine_id FROM es WHERE primary_regime = 'mid_lo')
 """)

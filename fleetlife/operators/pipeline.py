@@ -153,6 +153,11 @@ es AS (
 ENGINE_SUMMARY_SQL = "WITH " + ENGINE_SUMMARY_CTE + " SELECT * FROM es"
 
 
+def with_engine_summary(body: str) -> str:
+    """Reference SQL that can use the engine summary as ``es``."""
+    return "WITH " + ENGINE_SUMMARY_CTE + body
+
+
 # Reference SQL (DuckDB) of the cleaning chain over the raw training log, one
 # CTE per stage; each query's constant selects from the stage it computes.
 def _cleaning_chain(cfg: FleetConfig = DEFAULT_CONFIG) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.config import DEFAULT_CONFIG, FleetConfig
 from fleetlife.functions.columns import mean_rounded, round_half_up
+from fleetlife.operators.pipeline import with_engine_summary
 
 
 def stage_distribution(readings: DataFrame) -> DataFrame:
@@ -143,11 +144,6 @@ def value_counts(readings: DataFrame, columns: Sequence[str] = ("op_regime", "he
             .orderBy("column_name", F.desc("count"), "value"))
 
 
-def _with_summary(body: str) -> str:
-    from fleetlife.operators.pipeline import ENGINE_SUMMARY_CTE
-    return "WITH " + ENGINE_SUMMARY_CTE + body
-
-
 # Reference SQL (DuckDB) of the reports over the staged readings.
 STAGE_DISTRIBUTION_SQL = """
 SELECT health_stage, CAST(count(*) AS BIGINT) AS row_count,
@@ -156,7 +152,7 @@ SELECT health_stage, CAST(count(*) AS BIGINT) AS row_count,
 FROM reporting_readings GROUP BY health_stage
 """
 
-CLOSEST_TO_FAILURE_SQL = _with_summary("""
+CLOSEST_TO_FAILURE_SQL = with_engine_summary("""
 , p AS (SELECT engine_id, max(cycle) AS last_cycle, min(rul_capped) AS current_rul,
                max(health_index) AS peak_health_index FROM reporting_readings GROUP BY engine_id)
 SELECT p.engine_id, p.last_cycle, p.current_rul, p.peak_health_index, es.failure_stage
