@@ -211,9 +211,10 @@ def cleaned_master(spark: SparkSession, d: str) -> DataFrame:
     """Run the whole cleaning pipeline; write the master and its rolling features; return the master."""
     run = _master_run(spark, d)
     out = work_dir(spark, "cleaned_master")
-    # Sorted by key inside each file, so row-group statistics prune engine lookups.
+    # Sorted by key inside each file, so row-group statistics prune engine lookups.  The
+    # rolling rows already leave their window in engine and cycle order.
     run.master.sortWithinPartitions("engine_id", "cycle").write.parquet(os.path.join(out, "master"))
-    run.rolling.sortWithinPartitions("engine_id", "cycle").write.parquet(os.path.join(out, "rolling_features"))
+    run.rolling.write.parquet(os.path.join(out, "rolling_features"))
     return spark.read.parquet(os.path.join(out, "master"))
 
 
