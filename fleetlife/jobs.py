@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlife.config import DEFAULT_CONFIG
 from fleetlife.operators import (
@@ -263,9 +264,10 @@ def ingest_test_logs(spark: SparkSession, d: str) -> DataFrame:
     """Parse raw test-split lines into typed readings, write them and the quarantine; return them."""
     parsed = text_logs.parse_test_logs(read_table(spark, d, "log_lines"))
     out = work_dir(spark, "test_split")
-    parsed.readings.write.parquet(os.path.join(out, "readings"))
-    parsed.quarantine.write.parquet(os.path.join(out, "quarantine"))
-    return spark.read.parquet(os.path.join(out, "readings"))
+    parsed.write(out)
+    schema = parsed.tagged.schema.add("status", "string")
+    stored = spark.read.schema(schema).parquet(out)
+    return stored.filter(F.col("status") == "kept").select(*parsed.readings.columns)
 
 
 def read_rul_labels(spark: SparkSession, d: str) -> DataFrame:

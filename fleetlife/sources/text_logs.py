@@ -55,6 +55,13 @@ def split_fields(line: Column) -> Column:
 class IngestedLogs:
     readings: DataFrame
     quarantine: DataFrame
+    tagged: DataFrame
+
+    def write(self, out_dir: str) -> None:
+        """Write kept readings and quarantined lines in one pass over the parse,
+        as ``status=kept`` and ``status=quarantined`` under ``out_dir``."""
+        status = F.when(F.col("reason").isNull(), "kept").otherwise("quarantined")
+        self.tagged.withColumn("status", status).write.partitionBy("status").parquet(out_dir)
 
     def line_counts(self, lines: DataFrame) -> DataFrame:
         """Lines read, kept and quarantined."""
@@ -82,7 +89,7 @@ def parse_test_logs(lines: DataFrame, prefix: str = "test_") -> IngestedLogs:
     tagged = parsed.withColumn("reason", reason)
     readings = tagged.filter(F.col("reason").isNull()).select("file_name", "line_no", *RAW_COLUMNS)
     quarantine = tagged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return IngestedLogs(readings, quarantine)
+    return IngestedLogs(readings, quarantine, tagged)
 
 
 def ingest_test_logs(lines: DataFrame, prefix: str = "test_") -> DataFrame:
