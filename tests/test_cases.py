@@ -193,3 +193,22 @@ def test_measure_selection_rules(spark):
     empty = measures.select_fleet(facts, dim, {"primary_regime": ["none"]})
     assert measures.fleet_risk_pct(empty).first()[0] == 0.0
     assert measures.total_engines(empty).first()[0] == 0
+
+
+def test_named_cleaning_building_blocks(spark):
+    from fleetlife.operators import cleaning
+    rows = [(1, 1, 0.0, 10.0, 5.0), (1, 2, 5.0, 5.0, 5.0), (None, 3, 1.0, 1.0, 5.0), (2, 0, 1.0, 1.0, 5.0)]
+    df = spark.createDataFrame(rows, "engine_id long, cycle long, sensor_02 double, sensor_07 double, "
+                                     "sensor_14 double")
+    split = cleaning.drop_invalid_rows(df)
+    assert split.readings.count() == 2
+    assert sorted(r["reason"] for r in split.rejected.collect()) == ["non_positive_cycle", "null_engine_id"]
+    norm = {r["cycle"]: (r["sensor_02"], r["sensor_07"], r["sensor_14"])
+            for r in labels.normalize_sensors(split.readings, ["sensor_02", "sensor_07", "sensor_14"],
+                                              decreasing=["sensor_07"]).collect()}
+    assert norm == {1: (0.0, 0.0, 0.0), 2: (1.0, 1.0, 0.0)}    # constant column: divisor 1
+    binned = labels.equal_width_bin(split.readings, "sensor_02", ("lo", "mid", "hi"))
+    assert sorted(r["sensor_02_bin"] for r in binned.collect()) == ["hi", "lo"]
+    selection = spark.createDataFrame([("sensor_14", True, "low_variation"), ("sensor_02", False, None),
+                                       ("sensor_99", True, "fixed")], "sensor string, dropped boolean, reason string")
+    assert cleaning.drop_constant_sensors(df, selection).columns == ["engine_id", "cycle", "sensor_02", "sensor_07"]
