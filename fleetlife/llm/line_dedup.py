@@ -38,7 +38,7 @@ class LineRuns:
     def _write(self, keys: DataFrame, level: int) -> None:
         path = os.path.join(self.folder, f"level-{level}-run-{self.written}")
         self.written += 1
-        keys.repartitionByRange("digest").sortWithinPartitions("digest").write.parquet(path)
+        keys.sortWithinPartitions("digest").write.parquet(path)
         while len(self.levels) <= level:
             self.levels.append([])
         self.levels[level].append(path)
@@ -48,16 +48,17 @@ class LineRuns:
         runs = [self.spark.read.parquet(p) for level in self.levels for p in level]
         return reduce(DataFrame.unionAll, runs) if runs else None
 
-    def add(self, keys: DataFrame) -> None:
-        """Add a batch's digests that no run holds yet, then compact full levels."""
+    def add(self, lines: DataFrame) -> None:
+        """Add the digests of a batch's lines (``digest``, ``id``) that no run holds yet."""
+        fresh = lines.groupBy("digest").agg(F.min("id").alias("holder"))
         known = self.seen()
         if known is not None:
-            keys = keys.join(known.select("digest"), "digest", "left_anti")
-        self._write(keys.select("digest", "holder"), 0)
+            fresh = fresh.join(known.hint("merge"), "digest", "left_anti")
+        self._write(fresh, 0)
         level = 0
-        while level < len(self.levels) and len(self.levels[level]) >= self.fanout:
+        while len(self.levels[level]) >= self.fanout:
             merged = reduce(DataFrame.unionAll, [self.spark.read.parquet(p) for p in self.levels[level]])
-            self._write(merged, level + 1)
+            self._write(merged.repartition("digest"), level + 1)
             self.levels[level] = []
             level += 1
 
@@ -92,7 +93,7 @@ def line_digests(docs: DataFrame, id_col: str, text_col: str, min_chars: int) ->
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                min_chars: int = 10, batches: int = 4, fanout: int = 3) -> DataFrame:
+                min_chars: int = 10, batches: int = 3, fanout: int = 4) -> DataFrame:
     """Drop every line whose key an earlier document (by ``id_col``) holds.
 
     Documents are taken in ``batches`` ranges of ascending numeric ``id_col``.  Adds
@@ -110,25 +111,12 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     edges = lines.approxQuantile("id", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
     edges = sorted({int(e) for e in edges})
     runs = LineRuns(spark, work_dir(spark, "line_runs"), fanout)
-    drops = []
     for low, high in zip([None, *edges], [*edges, None]):
-        batch = lines
-        if low is not None:
-            batch = batch.where(F.col("id") > low)
-        if high is not None:
-            batch = batch.where(F.col("id") <= high)
-        keys = batch.groupBy("digest").agg(F.min("id").alias("holder"), F.max("id").alias("last"))
-        known = runs.seen()
-        if known is not None:
-            keys = (keys.join(known.withColumnRenamed("holder", "earlier"), "digest", "left")
-                    .withColumn("holder", F.coalesce("earlier", "holder")))
-        repeated = keys.where("last > holder").select("digest", "holder")
-        drops.append(cut_lineage(batch.join(repeated, "digest").where("id > holder")
-                                 .select("id", "row", "pos")))
-        if high is not None:
-            runs.add(keys.select("digest", "holder"))
-    dropped = (reduce(DataFrame.unionAll, drops).groupBy("id", "row")
-               .agg(F.sort_array(F.collect_set("pos")).alias("_cut"))
+        after = F.lit(True) if low is None else F.col("id") > low
+        runs.add(lines.where(after if high is None else after & (F.col("id") <= high)))
+    # The runs now name the first holder of every digest.
+    dropped = (lines.join(runs.seen(), "digest").where("id > holder")
+               .groupBy("id", "row").agg(F.sort_array(F.collect_set("pos")).alias("_cut"))
                .withColumnsRenamed({"id": "_id", "row": "_row"}))
 
     kept = without(docs, RESULTS)

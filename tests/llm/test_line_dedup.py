@@ -49,6 +49,6 @@ def test_runs_are_merged_and_hold_each_digest_once(spark, scratch):
     runs = LineRuns(spark, scratch, fanout=2)
     for start in range(0, 50, 10):
         runs.add(spark.range(start, start + 15).selectExpr(
-            "cast(cast(id as string) as binary) as digest", "id as holder"))
+            "cast(cast(id as string) as binary) as digest", "id"))
     assert [len(x) for x in runs.levels] == [1, 0, 1]
     assert runs.seen().count() == runs.seen().select("digest").distinct().count() == 55
