@@ -6,26 +6,69 @@ The operators return texts, spans and pieces; the jobs reduce them to digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import decontaminate, line_dedup
+from fleetlife.llm import decontaminate, language, line_dedup, packing, personal_data
 from fleetlife.session import read_table
 
 
+def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text")
+
+
+def _remainder(buckets: int) -> Column:
+    """Fold of a document, for holding out a part of them from learning."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % buckets
+
+
+def pack_training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of at most 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(_documents(spark, tables_dir), tokenizer, end_id=1)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def dedup_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of at least 10 characters stay only in the first document that holds them."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return line_dedup.dedup_lines(docs).select(
+    return line_dedup.dedup_lines(_documents(spark, tables_dir)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which items."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = decontaminate.find_passages(docs, read_table(spark, tables_dir, "benchmark"))
+    found = decontaminate.find_passages(
+        _documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
     n_hit = F.size("hit_words").cast("long")
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"))
+
+
+def find_document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each basic kind."""
+    found = personal_data.find_personal_data(_documents(spark, tables_dir))
+    basic = ("email", "ip", "card", "phone")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for kind in basic]
+    return found.select(
+        "doc_id", *counts,
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
+
+
+def identify_document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict each document's language; a quarter of them is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _remainder(4) == 2
+    dictionaries = language.learn_dictionaries(docs.where(~held_out))
+    found = language.identify_language(docs.drop("lang"), dictionaries)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
