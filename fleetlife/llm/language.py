@@ -8,6 +8,7 @@ gives the fewest bytes is the answer, unless the runner-up is about as good.
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Callable
 
 import zstandard
@@ -31,11 +32,13 @@ def letters(text: str) -> bytes:
 
 
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                       dictionary_bytes: int = 65_536, texts: int = 64) -> dict[str, bytes]:
+                       dictionary_bytes: int = 65_536, texts: int = 200) -> dict[str, bytes]:
     """A dictionary per language from about ``texts`` labelled texts each.
 
     The texts are those with the lowest hashes.  Each adds at most 4 KB, so the sample is
-    bounded by the number of languages.  Rows without text or language are left out.
+    bounded by the number of languages.  Their words are shuffled, so that a passage quoted
+    in another language's texts gives it no long match.  Languages come in order of their
+    number of texts.  Rows without letters or without a language are left out.
     """
     known = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -47,11 +50,12 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     hashed = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     taken = known.where(hashed <= F.element_at(share, F.col("lang"))).select(
         "lang", F.substring("text", 1, 4096).alias("text"))
-    found: dict[str, list[bytes]] = {lang: [] for lang in counts}
+    words: dict[str, list[bytes]] = {lang: [] for lang in sorted(counts, key=lambda x: (-counts[x], x))}
     for lang, text in taken.distinct().orderBy("lang", F.xxhash64("text")).toLocalIterator():
-        if sum(map(len, found[lang])) < dictionary_bytes:
-            found[lang].append(letters(text))
-    return {lang: b" ".join(x)[-dictionary_bytes:] for lang, x in sorted(found.items()) if x}
+        words[lang] += letters(text).split()
+    for found in words.values():
+        random.Random(0).shuffle(found)
+    return {lang: b" ".join(found)[:dictionary_bytes] for lang, found in words.items() if found}
 
 
 def _identifier(dictionaries, min_margin: float, level: int) -> Callable:
@@ -72,8 +76,8 @@ def _identifier(dictionaries, min_margin: float, level: int) -> Callable:
                     continue
                 body = letters(text)
                 blocks = [body[i:i + BLOCK] for i in range(0, len(body), BLOCK)]
-                sizes = sorted((sum(len(coder.compress(b)) for b in blocks), lang)
-                               for lang, coder in coders.items())
+                sizes = sorted(((sum(len(coder.compress(b)) for b in blocks), lang)
+                                for lang, coder in coders.items()), key=lambda x: x[0])
                 best = sizes[0][0]
                 # Each byte saved makes a language four times likelier.
                 weight = sum(4.0 ** -min(500, size - best) for size, _ in sizes)
@@ -85,11 +89,11 @@ def _identifier(dictionaries, min_margin: float, level: int) -> Callable:
 
 
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text",
-                      min_margin: float = 0.01, level: int = 3) -> DataFrame:
+                      min_margin: float = 0.01, level: int = 6) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``accepted`` for whole texts.
 
-    ``lang_pred`` is the language with the smallest compressed size (ties: the first in
-    alphabetical order), ``score`` its likelihood from 0 to 1.  ``accepted`` is false when
+    ``lang_pred`` is the language with the smallest compressed size (ties: the first of
+    ``dictionaries``), ``score`` its likelihood from 0 to 1.  ``accepted`` is false when
     the runner-up needs less than ``min_margin`` more bytes; treat such texts as unknown.
     Texts that are null or have no letter get ``und``, 0 and false, and so does every text
     when no dictionary is given.  Columns of those names are replaced.
