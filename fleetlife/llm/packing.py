@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from fleetlife.llm.frames import pieces
-from fleetlife.llm.tokens import WordEncoder
+from fleetlife.llm.tokens import shared_encoder
 
 TIERS = (256, 512, 1024, 2048)
 FIELDS = [("start", LongType()), ("length", LongType()), ("ids", BinaryType()),
@@ -103,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer), TierPacker(tiers, hold)
+        encoder, packer = shared_encoder(tokenizer), TierPacker(tiers, hold)
         first = TaskContext.get().partitionId() << 36
         waiting: dict[int, list] = {}  # id, token bytes, tokens not packed yet
         steps: dict[int, list[int]] = {}  # step id and sequences in it, by length

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 
-# The cache of a task is emptied when it holds this many words.
-CACHE_WORDS = 2_000_000
+# The cache is emptied when it holds this many words (about 200 MB).
+CACHE_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -42,3 +43,9 @@ class WordEncoder:
         missing = list({w for words in split for w in words} - self.cache.keys())
         self.cache.update(zip(missing, self._encode(missing)))
         return [b"".join(map(self.cache.__getitem__, words)) for words in split]
+
+
+@cache
+def shared_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process, whose cache later tasks go on using."""
+    return WordEncoder(path)
