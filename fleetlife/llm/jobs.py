@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import decontaminate, language, line_dedup, packing, personal_data
+from fleetlife.llm import decontaminate, language, line_dedup, packing, personal_data, toxicity
 from fleetlife.session import read_table
 
 
@@ -73,3 +73,12 @@ def identify_document_language(spark: SparkSession, tables_dir: str) -> DataFram
     dictionaries = language.learn_dictionaries(docs.where(~held_out))
     found = language.identify_language(docs.drop("lang"), dictionaries)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score each document's toxicity; a fifth of the labels is held out from learning."""
+    docs = _documents(spark, tables_dir)
+    held_out = _remainder(5) == 0
+    model = toxicity.learn_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
