@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import decontaminate, language, line_dedup, packing, personal_data, toxicity
+from fleetlife.llm import decontaminate, html_text, language, line_dedup, packing, personal_data, toxicity
 from fleetlife.session import read_table
 
 
@@ -82,3 +82,10 @@ def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
