@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import decontaminate, html_text, language, line_dedup, packing, personal_data, toxicity
+from fleetlife.llm import (
+    decontaminate, html_text, language, line_dedup, ngram_join, packing, personal_data, toxicity,
+)
 from fleetlife.session import read_table
 
 
@@ -89,3 +91,8 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_main_text(pages).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share three quarters of their five-word shingles."""
+    return ngram_join.join_similar(_documents(spark, tables_dir))
