@@ -37,12 +37,12 @@ def pieces(batch: pa.RecordBatch, column: int, limit: int = PIECE_BYTES) -> Iter
 
 def add_columns(df: DataFrame, text_col: str, fields: Sequence[StructField],
                 compute: Callable[[], Callable[..., Sequence[Sequence]]],
-                also: Sequence[str] = ()) -> DataFrame:
+                also: Sequence[str] = (), piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Add the columns ``fields``, computed from the UTF-8 bytes of ``text_col``.
 
     ``compute`` is called once in each task and returns a function that maps a list
     of texts (``None`` for null), and a list of values for each column of ``also``, to
-    one sequence of values per field.  Columns of ``df`` with the same names as
+    one sequence of values per field; it gets about ``piece_bytes`` at a time.  Columns of ``df`` with the same names as
     ``fields`` are replaced; all others pass unchanged.
     """
     schema = StructType([*without(df, [f.name for f in fields]).schema.fields, *fields])
@@ -56,7 +56,7 @@ def add_columns(df: DataFrame, text_col: str, fields: Sequence[StructField],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = compute()
         for batch in batches:
-            for piece in pieces(batch, 0):
+            for piece in pieces(batch, 0, piece_bytes):
                 values = function(*[c.to_pylist() for c in piece.columns[:first]])
                 yield pa.RecordBatch.from_arrays(
                     [*piece.columns[first:], *[pa.array(v, t) for v, t in zip(values, types)]],

@@ -22,6 +22,8 @@ from fleetlife.llm.language import letters
 
 LENGTHS = (5, 6, 7)
 BUCKET_BITS = 18
+# Arrays over all n-grams take about a hundred times the bytes of their texts.
+PIECE_BYTES = 1 << 19
 # Keeps n-grams from reaching into the next text.
 GAP = b" " * max(LENGTHS)
 
@@ -65,7 +67,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of each class that contain a bucket, summed over one task."""
     counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
     for batch in batches:
-        for piece in pieces(batch, 0):
+        for piece in pieces(batch, 0, PIECE_BYTES):
             rows, buckets = distinct_features(piece.column(0).to_pylist())
             toxic = np.array(piece.column(1).to_pylist(), bool)[rows]
             counts[0] += np.bincount(buckets[~toxic], minlength=counts.shape[1])
@@ -107,7 +109,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, 0):
+            for piece in pieces(batch, 0, PIECE_BYTES):
                 rows, buckets = distinct_features(piece.column(0).to_pylist(), shared.value)
                 parts = np.split(buckets.astype("<i4"), np.searchsorted(rows, np.arange(1, piece.num_rows)))
                 yield pa.RecordBatch.from_arrays(
@@ -161,4 +163,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     of that name is replaced, all others pass unchanged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return add_columns(docs, text_col, [StructField(score_col, DoubleType())], _scorer(shared))
+    return add_columns(docs, text_col, [StructField(score_col, DoubleType())], _scorer(shared),
+                       piece_bytes=PIECE_BYTES)
