@@ -9,8 +9,9 @@ Overlaps are counted fragment by fragment and summed.
    than that are done.
 3. Similar sets mostly share minimum hashes.  In each group with the same minimum every
    set is compared with one of them only, which joins large groups of near copies.
-4. Two similar sets share an n-gram among the first quarter of each.  Sets that meet there
-   and are not yet in one component are compared as well, so no link is missed.
+4. In any order of the n-grams, two similar sets share one among the first quarter of each.
+   Here rare n-grams come first.  Sets that meet there and are not yet in one component are
+   compared as well, so no link is missed.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ FIRST_EIGHTHS = 3
 FRAGMENT_GRAMS = 1_000_000
 MINIMA = 6
 PARTS = 4
+# N-grams that one task meets this often count as frequent.  At most FREQUENT of them are
+# sorted behind the others; the result is the same with any list.
+OFTEN = 4
+FREQUENT = 500_000
 
 
 def set_id(grams: np.ndarray) -> int | None:
@@ -107,9 +112,8 @@ def _count_shared(table: pa.Table) -> pa.Table:
     return pa.table({"set": np.concatenate([found, read("told")]), "shared": np.concatenate([counts, read("known")])})
 
 
-def _fragments(size: int, missing: int):
-    """Sets in parts along the global order, their minima, and their first n-grams: one
-    more than may be missing from a similar set."""
+def _fragments(size: int):
+    """Sets in parts along the global order, and their minima."""
     salts = mix(np.arange(1, MINIMA + 1, dtype=np.uint64))
     edges = np.array([(k << 64) // PARTS for k in range(1, PARTS)], np.uint64)
 
@@ -117,11 +121,43 @@ def _fragments(size: int, missing: int):
         sets = shingle_sets(texts, size)
         parts = [[p.view(np.int64) for p in np.split(s, np.searchsorted(s, edges))] for s in sets]
         minima = [[int(mix(s ^ salt).min().view(np.int64)) for salt in salts] for s in sets]
-        return [[set_id(s) for s in sets], [len(s) for s in sets], parts, minima,
-                [s[:len(s) * missing // 100 + 1].view(np.int64) for s in sets]]
+        return [[set_id(s) for s in sets], [len(s) for s in sets], parts, minima]
     return lambda: fragments
 
 
+def _grams_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams of a batch of sets, and the row of each."""
+    parts = batch.column("parts")
+    rows = np.repeat(np.arange(batch.num_rows), [sum(map(len, p)) for p in parts.to_pylist()])
+    return parts.flatten().flatten().to_numpy(), rows
+
+
+def _often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    grams = [_grams_of(b)[0] for b in batches]
+    found, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *grams]), return_counts=True)
+    often = counts >= OFTEN
+    yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(counts[often])], ["gram", "n"])
+
+
+def _rarest(frequent, missing: int):
+    """The first n-grams of each set, rare ones first: one more than may be missing from a
+    similar set."""
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed, level = frequent.value
+        for batch in batches:
+            grams, rows = _grams_of(batch)
+            at = np.searchsorted(listed, grams)
+            rank = np.where(listed[at] == grams, level[at], 0)
+            order = np.lexsort((grams, rank, rows))
+            sizes = batch.column("n").to_numpy()
+            place = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            taken = order[place <= (sizes * missing // 100)[rows]]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c).take(pa.array(rows[taken])) for c in ("set", "n")], pa.array(grams[taken])],
+                ["set", "n", "gram"])
+    return rarest
+
+
 def similar_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets overlap enough, counted part by part."""
     parts = sets.select("set", "n", F.posexplode("parts").alias("part", "grams"))
@@ -173,8 +209,8 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  .select("first.id", "first.row"))
     texts = (slim.withColumn("row", F.xxhash64("text")).join(open_sets, ["id", "row"])
              .dropDuplicates(["id", "row"]).select("text"))
-    kinds = "set long, n long, parts array<array<long>>, minima array<long>, first array<long>"
-    cut = cut_lineage(add_columns(texts, "text", StructType.fromDDL(kinds).fields, _fragments(size, 100 - percent)).drop("text"))
+    kinds = "set long, n long, parts array<array<long>>, minima array<long>"
+    cut = cut_lineage(add_columns(texts, "text", StructType.fromDDL(kinds).fields, _fragments(size)).drop("text"))
 
     # One partner for each set and minimum: the smallest set with the same minimum.
     minima = cut.select("set", F.posexplode("minima").alias("k", "minimum"))
@@ -184,7 +220,12 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     joined = connected_components(links)
 
     # All other pairs that share one of their first n-grams.
-    first = (cut.select("set", "n", F.explode("first").alias("gram"))
+    often = (cut.select("parts").mapInArrow(_often, "gram long, n long").groupBy("gram")
+             .agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(FREQUENT).toPandas().sort_values("gram"))
+    frequent = docs.sparkSession.sparkContext.broadcast((
+        np.append(often.gram.to_numpy(np.int64), np.iinfo(np.int64).max),
+        np.append(np.log2(often.n.to_numpy(float)).astype(np.int8), 0)))
+    first = (cut.select("set", "n", "parts").mapInArrow(_rarest(frequent, 100 - percent), "set long, n long, gram long")
              .join(joined.withColumnRenamed("node", "set"), "set", "left")
              .withColumn("component", F.coalesce("component", "set")))
     met = (first.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
