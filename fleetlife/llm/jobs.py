@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.llm import (
-    decontaminate, html_text, language, line_dedup, ngram_join, packing, personal_data, toxicity,
+    decontaminate, html_text, language, line_dedup, lm_scoring, ngram_join, packing,
+    personal_data, toxicity,
 )
 from fleetlife.session import read_table
 
@@ -96,3 +97,11 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share three quarters of their five-word shingles."""
     return ngram_join.join_similar(_documents(spark, tables_dir))
+
+
+def score_document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document; a seventh of them is held out from learning."""
+    docs = _documents(spark, tables_dir).withColumn("learn", _remainder(7) != 2)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return lm_scoring.score_texts(docs, "learn", ranks).select(
+        "doc_id", (~F.col("learn")).alias("held_out"), *lm_scoring.RESULTS)
