@@ -89,7 +89,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     classes every text scores the class that there is, or 0.
     """
     marks = labels.where(F.col(label_col).isin(0, 1)).select(
-        F.col(id_col).alias("_id"), (F.col(label_col) == 1).alias("toxic"))
+        F.col(id_col).alias("_id"), (F.col(label_col) == 1).alias("toxic")).hint("merge")
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("text"))
     sizes = {r.toxic: r.n for r in marks.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     total = sum(sizes.values())
