@@ -12,18 +12,25 @@ length of a text and not with its square.  All functions take and return columns
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Pieces are lines, cut after this many characters.
 PIECE = r"[^\n]{1,128}"
-PER_STRIPE = 12
+PER_STRIPE = 4
 # Cells in each of the three parts of a stripe; the second size is for failures.
-SIZES = (16, 64)
-ROUNDS = 12
+SIZES = (6, 32)
+ROUNDS = {6: 6, 32: 12}
 CELL = "struct<n:int,key:bigint,sum:int>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def paragraph_digests(text: Column) -> Column:
     """The distinct 64-bit digests of a text's paragraph pieces; none for null or empty."""
     pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
@@ -35,38 +42,43 @@ def stripes(digests: Column) -> Column:
     return F.pow(2.0, F.ceil(F.log2(F.greatest(F.lit(1.0), F.size(digests) / PER_STRIPE)))).cast("int")
 
 
-def _entry(n: Column, key: Column, size: int) -> Column:
-    """A digest with its check sum and its three cells."""
-    spread = F.xxhash64(key, F.lit(size))
-    cells = [F.pmod(F.shiftright(spread, 20 * j), F.lit(size)).cast("int") + j * size for j in range(3)]
-    return F.struct(n.alias("n"), key.alias("key"), F.hash(key).alias("sum"),
-                    *[c.alias(f"cell{j}") for j, c in enumerate(cells)])
+def _split(digests: Column, count: Column) -> Column:
+    """Deal digests to ``count`` stripes, in two steps so that few are looked at often."""
+    first = F.pow(2.0, F.floor(F.log2(count) / 2)).cast("int")
+
+    def deal(own: Column, parts: Column, shift: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), parts - 1), lambda s: F.filter(
+            own, lambda d: F.shiftright(d, shift).bitwiseAND(parts.cast("long") - 1) == s))
+    return F.flatten(F.transform(deal(digests, first, 0), lambda own: deal(own, (count / first).cast("int"), 24)))
+
 
+def _entries(keys: Column, signs: Column | None, size: int) -> Column:
+    """Digests with their sign, check sum and one cell in each part."""
+    def entry(key: Column, at: Column) -> Column:
+        sign = F.lit(1) if signs is None else F.element_at(signs, at + 1)
+        return _let(F.xxhash64(key, F.lit(size)), lambda spread: F.struct(
+            sign.alias("n"), key.alias("key"), F.hash(key).alias("sum"),
+            *[F.pmod(F.shiftright(spread, 20 * j), F.lit(size)).cast("int").alias(f"cell{j}") for j in range(3)]))
+    return F.transform(keys, entry)
 
-def _add(cells: Column, entries: Column, sign: int) -> Column:
-    """Add entries to a stripe's cells, or take them out with ``sign`` -1."""
-    def updated(cell: Column, at: Column) -> Column:
-        def put(total: Column, e: Column) -> Column:
-            hit = (e["cell0"] == at) | (e["cell1"] == at) | (e["cell2"] == at)
-            return F.when(hit, F.struct((total["n"] + sign * e["n"]).alias("n"),
-                                        total["key"].bitwiseXOR(e["key"]).alias("key"),
-                                        total["sum"].bitwiseXOR(e["sum"]).alias("sum"))).otherwise(total)
-        return F.aggregate(entries, cell, put)
-    return F.transform(cells, updated)
 
+def _add(parts: list[Column], entries: Column, sign: int) -> list[Column]:
+    """Add entries to the cells of each part, or take them out with ``sign`` -1."""
+    def put(name: str) -> Callable[[Column, Column], Column]:
+        return lambda cell, at: F.aggregate(entries, cell, lambda total, e: F.when(e[name] == at, F.struct(
+            (total["n"] + sign * e["n"]).alias("n"), total["key"].bitwiseXOR(e["key"]).alias("key"),
+            total["sum"].bitwiseXOR(e["sum"]).alias("sum"))).otherwise(total))
+    return [F.transform(part, put(f"cell{j}")) for j, part in enumerate(parts)]
 
-def sketch(digests: Column, count: Column, size: int = SIZES[0]) -> Column:
-    """The table of some digests: an array of ``count`` stripes of ``3 * size`` cells."""
-    empty = F.array_repeat(F.expr(f"cast(named_struct('n', 0, 'key', 0, 'sum', 0) as {CELL})"), 3 * size)
 
-    def stripe(s: Column) -> Column:
-        own = F.filter(digests, lambda d: F.pmod(d, count.cast("long")) == s)
-        return _add(empty, F.transform(own, lambda d: _entry(F.lit(1), d, size)), 1)
-    return F.transform(F.sequence(F.lit(0), count - 1), stripe)
+def sketch(digests: Column, size: int = SIZES[0]) -> Column:
+    """The table of one stripe's digests: three parts of ``size`` cells each."""
+    empty = F.array_repeat(F.expr(f"cast(named_struct('n', 0, 'key', 0, 'sum', 0) as {CELL})"), size)
+    return _let(_entries(digests, None, size), lambda e: F.array(*_add([empty] * 3, e, 1)))
 
 
 def subtract(left: Column, right: Column) -> Column:
-    """The difference of two tables with equal numbers of stripes and cells."""
+    """The difference of two tables of equal size."""
     return F.zip_with(left, right, lambda a, b: F.zip_with(a, b, lambda x, y: F.struct(
         (x["n"] - y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"),
         x["sum"].bitwiseXOR(y["sum"]).alias("sum"))))
@@ -74,42 +86,45 @@ def subtract(left: Column, right: Column) -> Column:
 
 def peel(difference: Column, size: int = SIZES[0]) -> Column:
     """The digests that only one of two tables holds; null if they are too many to recover."""
-    def one_stripe(cells: Column) -> Column:
-        def step(state: Column, _: Column) -> Column:
-            alone = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.hash(c["key"]) == c["sum"]))
-            entries = F.array_distinct(F.transform(alone, lambda c: _entry(c["n"], c["key"], size)))
-            # The entries are made once: the one-element array names them for both uses.
-            return F.element_at(F.transform(F.array(entries), lambda e: F.struct(
-                F.when(F.size(e) > 0, _add(state["cells"], e, -1)).otherwise(state["cells"]).alias("cells"),
-                F.concat(state["found"], F.transform(e, lambda x: x["key"])).alias("found"))), 1)
-        start = F.struct(cells.alias("cells"), F.expr("cast(array() as array<bigint>)").alias("found"))
-        return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda end: F.when(
-            ~F.exists(end["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), end["found"]))
-    peeled = F.transform(difference, one_stripe)
-    return F.when(~F.exists(peeled, lambda p: p.isNull()), F.flatten(peeled))
+    def step(state: Column, _: Column) -> Column:
+        alone = F.array_distinct(F.filter(F.flatten(state["parts"]), lambda c: (F.abs(c["n"]) == 1) & (F.hash(c["key"]) == c["sum"])))
+        def take_out(pure: Column) -> Column:
+            return _let(_entries(pure["key"], pure["n"], size), lambda e: F.struct(
+                F.array(*_add([state["parts"][j] for j in range(3)], e, -1)).alias("parts"),
+                F.concat(state["found"], pure["key"]).alias("found")))
+        return _let(alone, lambda pure: F.when(F.size(pure) == 0, state).otherwise(take_out(pure)))
+    start = F.struct(difference.alias("parts"), F.expr("cast(array() as array<bigint>)").alias("found"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS[size])), start, step, lambda end: F.when(
+        ~F.exists(F.flatten(end["parts"]), lambda c: (c["n"] != 0) | (c["key"] != 0)), end["found"]))
 
 
 def differing(left: Column, right: Column) -> Column:
-    """The digests in one of two arrays only, recovered from their tables.
+    """The digests in one of two arrays only, recovered stripe by stripe from their tables.
 
-    If peeling fails, larger tables are tried; digests that even those cannot recover are
+    If peeling a stripe fails, larger tables are tried; what even those cannot recover is
     compared directly.
     """
-    count = F.greatest(stripes(left), stripes(right))
-    tries = [peel(subtract(sketch(left, count, size), sketch(right, count, size)), size) for size in SIZES]
-    return F.coalesce(*tries, F.concat(F.array_except(left, right), F.array_except(right, left)))
+    def recovered(pair: Column) -> Column:
+        a, b = pair["a"], pair["b"]
+        tries = [peel(subtract(sketch(a, size), sketch(b, size)), size) for size in SIZES]
+        return F.when(a == b, F.expr("cast(array() as array<bigint>)")).otherwise(
+            F.coalesce(*tries, F.concat(F.array_except(a, b), F.array_except(b, a))))
+    return _let(F.greatest(stripes(left), stripes(right)), lambda count: F.flatten(F.transform(
+        F.zip_with(_split(left, count), _split(right, count), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
+        recovered)))
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Share of the paragraph pieces of either text that both hold, from 0 to 1; two texts
     without pieces are alike."""
-    total, apart = F.size(left) + F.size(right), F.size(differing(left, right))
-    return F.when(total == 0, 1.0).otherwise((total - apart) / (total + apart))
+    total = F.size(left) + F.size(right)
+    return _let(F.size(differing(left, right)), lambda apart: F.when(total == 0, 1.0).otherwise(
+        (total - apart) / (total + apart)))
 
 
 def fingerprint(digests: Column) -> Column:
     """The table of a text's digests as a string: its stripes and cells in base64."""
-    cells = F.flatten(sketch(digests, stripes(digests)))
+    cells = F.flatten(F.flatten(F.transform(_split(digests, stripes(digests)), lambda d: sketch(d))))
     packed = F.array_join(F.transform(cells, lambda c: F.concat(
         F.lpad(F.hex(c["n"]), 2, "0"), F.lpad(F.hex(c["key"]), 16, "0"), F.lpad(F.hex(c["sum"].cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0"))), "")
     return F.base64(F.unhex(packed))

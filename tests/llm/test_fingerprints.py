@@ -26,12 +26,12 @@ def test_differences_equal_sets(spark):
     got = df.select("a", "b", "x", "y", fp.differing(F.col("x"), F.col("y")).alias("d"),
                     fp.likeness(F.col("x"), F.col("y")).alias("near"),
                     fp.fingerprint(F.col("x")).alias("f"), fp.fingerprint(F.col("y")).alias("g"),
-                    fp.peel(fp.subtract(fp.sketch(F.col("x"), F.lit(1)), fp.sketch(F.col("y"), F.lit(1)))).alias("small"))
+                    fp.peel(fp.subtract(fp.sketch(F.col("x")), fp.sketch(F.col("y")))).alias("small"))
     for r in got.collect():
         a, b = pieces(r.a), pieces(r.b)
         assert sorted(r.d) == sorted(set(r.x) ^ set(r.y)) and len(r.d) == len(a ^ b)
         assert abs(r.near - (len(a & b) / len(a | b) if a | b else 1)) < 1e-12
         assert (r.f == r.g) == (a == b)
         # One small stripe recovers few differences and reports failure for many.
-        assert r.small is None if len(a ^ b) > 48 else r.small is None or sorted(r.small) == sorted(r.d)
-        assert r.small is not None or len(a ^ b) > 10
+        assert r.small is None if len(a ^ b) > 18 else r.small is None or sorted(r.small) == sorted(r.d)
+        assert r.small is not None or len(a ^ b) > 2
