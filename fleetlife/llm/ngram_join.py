@@ -8,7 +8,9 @@ Overlaps are counted fragment by fragment and summed.
    quarter of a set may be missing from a similar one, so sets with more lone n-grams
    than that are done.
 3. Similar sets mostly share minimum hashes.  In each group with the same minimum every
-   set is compared with one of them only, which joins large groups of near copies.
+   set is compared with one of them only.  This is done for one hash function after the
+   other, each time with another partner and without the sets that are joined already, and
+   it joins large groups of near copies.
 4. In any order of the n-grams, two similar sets share one among the first quarter of each.
    Here rare n-grams come first.  Sets that meet there and are not yet in one component are
    compared as well, so no link is missed.
@@ -17,6 +19,7 @@ Overlaps are counted fragment by fragment and summed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -174,6 +177,27 @@ def _needed(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / 100)
 
 
+def join_near_copies(sets: DataFrame, percent: int) -> DataFrame:
+    """Links of sets with one partner for each hash function: one with the same minimum.
+
+    A set's label is the least partner that it is linked with, directly or through that
+    partner's own label.  Sets with equal labels need no more links between them.
+    """
+    labels, found = sets.select("set", F.col("set").alias("label")), []
+    for k in range(MINIMA):
+        groups = (sets.select("set", F.col("minima")[k].alias("minimum")).join(labels, "set"))
+        partner = groups.groupBy("minimum").agg(F.min_by(
+            F.struct("set", "label"), F.xxhash64("set", F.lit(k))).alias("partner"))
+        pairs = groups.join(partner, "minimum").where("label <> partner.label").select(
+            F.col("set").alias("a"), F.col("partner.set").alias("b"))
+        links = cut_lineage(similar_sets(pairs, sets, percent))
+        found.append(links)
+        met = (links.join(labels.withColumnsRenamed({"set": "b", "label": "met"}), "b")
+               .groupBy(F.col("a").alias("set")).agg(F.min("met").alias("met")))
+        labels = cut_lineage(labels.join(met, "set", "left").select("set", F.least("label", "met").alias("label")))
+    return reduce(DataFrame.unionAll, found)
+
+
 def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                  percent: int = 75) -> DataFrame:
     """Find the component of linked documents that each document belongs to.
@@ -212,11 +236,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     kinds = "set long, n long, parts array<array<long>>, minima array<long>"
     cut = cut_lineage(add_columns(texts, "text", StructType.fromDDL(kinds).fields, _fragments(size)).drop("text"))
 
-    # One partner for each set and minimum: the smallest set with the same minimum.
-    minima = cut.select("set", F.posexplode("minima").alias("k", "minimum"))
-    hubs = minima.groupBy("k", "minimum").agg(F.min("set").alias("b"), F.count("*").alias("m")).where("m > 1")
-    near = minima.join(hubs, ["k", "minimum"]).where("set <> b").select(F.col("set").alias("a"), "b").distinct()
-    links = cut_lineage(similar_sets(near, cut, percent))
+    links = join_near_copies(cut, percent)
     joined = connected_components(links)
 
     # All other pairs that share one of their first n-grams.
