@@ -10,16 +10,17 @@ folder in the shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.config import DEFAULT_CONFIG
 from fleetlife.operators import (
-    anomalies, checks, cleaning, dashboard, labels, measures, pipeline, reports, views,
+    anomalies, checks, cleaning, dashboard, forecasts, labels, measures, pipeline, reports, views,
 )
 from fleetlife.operators.features import rolling_sensor_features as _rolling
-from fleetlife.session import read_table, work_dir
+from fleetlife.session import lasting_dir, read_table, work_dir
 from fleetlife.sources import csv_io, store, text_logs
 
 CFG = DEFAULT_CONFIG
@@ -96,7 +97,10 @@ def check_constraints(spark: SparkSession, d: str) -> DataFrame:
 
 
 def run_integrity_checks(spark: SparkSession, d: str) -> DataFrame:
-    """How many rows each of the five integrity checks flags."""
+    """How many rows each of the five integrity checks flags; their rows are written beside it."""
+    out = lasting_dir(spark, "integrity", d)
+    for name, rows in checks.integrity_results(_staged(spark, d), CFG).items():
+        rows.write.mode("overwrite").parquet(os.path.join(out, name))
     return checks.run_integrity_checks(_staged(spark, d), CFG)
 
 
@@ -117,14 +121,20 @@ def detect_critical_rul_first(spark: SparkSession, d: str) -> DataFrame:
     return anomalies.detect_critical_rul_first(_staged(spark, d), _log(spark, d), CFG)
 
 
-def populate_anomaly_log(spark: SparkSession, d: str) -> DataFrame:
-    """Detect this run's events, number them after the log's ids and append them to a new log."""
-    events = anomalies.populate_anomaly_log(_staged(spark, d), _log(spark, d), CFG)
-    target = work_dir(spark, "anomaly_store")
-    store.ensure_anomaly_log(spark, target)
-    store.append_anomalies(events, target, "populate")
-    return store.read_anomaly_log(spark, target).select(
-        "anomaly_id", "engine_id", "cycle", "anomaly_type", "severity", "detail", "detected_at")
+def populate_anomaly_log(spark: SparkSession, d: str, run_id: str | None = None) -> DataFrame:
+    """Detect this run's events and append them to the lasting anomaly log.
+
+    The log starts with the given history.  Each run has a ``run_id`` of its own; a run that
+    was stopped is repeated under its old one and replaces only its own events.
+    """
+    target = lasting_dir(spark, "anomaly_store", d)
+    run_id = run_id or f"run-{uuid.uuid4().hex}"
+    store.ensure_anomaly_log(spark, target, _log(spark, d))
+    others = store.read_anomaly_log(spark, target, keep_run=True).where(F.col("run_id") != run_id)
+    fresh = anomalies.new_events(_staged(spark, d), _log(spark, d), CFG)
+    store.append_anomalies(anomalies.assign_ids(fresh, others), target, run_id)
+    return (store.read_anomaly_log(spark, target, keep_run=True).where(F.col("run_id") == run_id).select(
+        "anomaly_id", "engine_id", "cycle", "anomaly_type", "severity", "detail", "detected_at"))
 
 
 def anomaly_summary(spark: SparkSession, d: str) -> DataFrame:
@@ -133,15 +143,24 @@ def anomaly_summary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def anomaly_timeline(spark: SparkSession, d: str) -> DataFrame:
-    """One engine's logged anomalies in cycle order (lowest logged engine by default)."""
-    return dashboard.anomaly_timeline(_log(spark, d))
+    """One engine's logged anomalies in cycle order (lowest staged engine in the log by default)."""
+    return dashboard.anomaly_timeline(_log(spark, d), _staged(spark, d))
 
 
 # --- cleaning and features -------------------------------------------------------
 
 def validate_readings(spark: SparkSession, d: str) -> DataFrame:
-    """The raw training log typed and validated: one row per usable engine-cycle key."""
-    return _validated(spark, d)
+    """The raw training log typed and validated: one row per usable engine-cycle key.
+
+    The rows set aside and their number by reason are written beside it.
+    """
+    found = cleaning.validate_readings(_raw(spark, d))
+    out = lasting_dir(spark, "validation", d)
+    found.rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
+    rejected = spark.read.parquet(os.path.join(out, "rejected"))
+    counts = cleaning.drop_counts(_raw(spark, d).count(), found.readings.count(), rejected)
+    counts.write.mode("overwrite").parquet(os.path.join(out, "drop_counts"))
+    return found.readings
 
 
 def null_profile(spark: SparkSession, d: str) -> DataFrame:
@@ -231,7 +250,7 @@ def sensor_trends(spark: SparkSession, d: str) -> DataFrame:
 
 def export_marts(spark: SparkSession, d: str) -> DataFrame:
     """Write master, facts, summary and trends as CSV; return the engine summary."""
-    return csv_io.export_marts(_master_run(spark, d).master, work_dir(spark, "marts"))
+    return csv_io.export_marts(_master_run(spark, d).master, lasting_dir(spark, "marts", d))
 
 
 def import_dashboard_exports(spark: SparkSession, d: str) -> DataFrame:
@@ -248,12 +267,12 @@ def engine_summary(spark: SparkSession, d: str) -> DataFrame:
 
 def load_reporting_store(spark: SparkSession, d: str) -> DataFrame:
     """Load the staged readings into the store under its key rules; return the facts."""
-    return store.load_reporting_store(_staged(spark, d), work_dir(spark, "store")).facts
+    return store.load_reporting_store(_staged(spark, d), lasting_dir(spark, "store", d)).facts
 
 
 def register_reporting_views(spark: SparkSession, d: str) -> DataFrame:
     """Load the store and publish its tables and six views to SQL; list them with row counts."""
-    loaded = store.load_reporting_store(_staged(spark, d), work_dir(spark, "store"))
+    loaded = store.load_reporting_store(_staged(spark, d), lasting_dir(spark, "store", d))
     registered = views.register_views(loaded.facts, loaded.summary, _log(spark, d), CFG)
     return views.view_inventory(spark, list(registered))
 
@@ -463,8 +482,23 @@ def engines_nearing_failure(spark: SparkSession, d: str) -> DataFrame:
 
 
 def refresh_dashboard_model(spark: SparkSession, d: str) -> DataFrame:
-    """Re-evaluate the dashboard's measures with no slicer set."""
-    return dashboard.refresh_dashboard_model(_staged(spark, d), _summary(spark, d), config=CFG)
+    """Every visual of the four report pages, for the whole fleet and for one regime."""
+    return dashboard.refresh_dashboard_model(_staged(spark, d), _log(spark, d), config=CFG)
+
+
+def measures_by_grouping(spark: SparkSession, d: str) -> DataFrame:
+    """All eleven measures for the fleet, by engine and by operating regime."""
+    return measures.measures_by_grouping(_selection(spark, d))
+
+
+def engine_failure_forecast(spark: SparkSession, d: str) -> DataFrame:
+    """Cycles until each engine enters the critical zone, from its recent health slope."""
+    return forecasts.engine_failure_forecast(_staged(spark, d), CFG)
+
+
+def alert_lead_time(spark: SparkSession, d: str) -> DataFrame:
+    """How long before its failure each failed engine was first flagged."""
+    return forecasts.alert_lead_time(_staged(spark, d), config=CFG)
 
 
 def label_test_split(spark: SparkSession, d: str) -> DataFrame:

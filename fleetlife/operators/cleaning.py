@@ -54,6 +54,16 @@ class ValidatedLog:
         return self.rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def drop_counts(read: int, kept: int, rejected: DataFrame) -> DataFrame:
+    """Rows dropped by reason, given how many were read and kept.
+
+    What neither the kept nor the rejected rows account for are collapsed repeats.
+    """
+    repeats = F.lit(read - kept) - F.count(F.lit(1))
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).unionByName(
+        rejected.agg(repeats.alias("rows")).select(F.lit("exact_repeat").alias("reason"), "rows"))
+
+
 def _reject_reason() -> F.Column:
     return (F.when(F.col("engine_id").isNull(), "null_engine_id")
             .when(F.col("cycle").isNull(), "null_cycle")

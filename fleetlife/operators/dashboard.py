@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.config import DEFAULT_CONFIG, FleetConfig
 from fleetlife.functions.columns import life_bucket
-from fleetlife.operators import measures
+from fleetlife.operators import measures, reports, views
 from fleetlife.operators.labels import min_max, normalized
-from fleetlife.operators.pipeline import with_engine_summary
+from fleetlife.operators.pipeline import engine_summary, with_engine_summary
+from fleetlife.plans.joins import keep_engines
 
 
 def fleet_health_over_life(readings: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -48,9 +51,13 @@ def sensor_series(readings: DataFrame, engine_id: int | None = None,
     return df.select("engine_id", "cycle", "cycle_pct", "rul_capped", "health_stage", F.inline(pairs))
 
 
-def anomaly_timeline(log: DataFrame, engine_id: int | None = None) -> DataFrame:
-    """One engine's logged anomalies in cycle order (smallest logged id by default)."""
-    e = _default_engine(log, engine_id)
+def anomaly_timeline(log: DataFrame, readings: DataFrame, engine_id: int | None = None) -> DataFrame:
+    """One engine's logged anomalies in cycle order.
+
+    By default the smallest engine id of ``readings`` that has a row in the log: engines that
+    only the log knows are retired and not shown.
+    """
+    e = _default_engine(keep_engines(log, readings), engine_id)
     return (log.filter(F.col("engine_id") == F.lit(e))
             .select("cycle", "anomaly_type", "severity")
             .orderBy("cycle", "anomaly_type"))
@@ -110,44 +117,70 @@ def engines_nearing_failure(readings: DataFrame, summary: DataFrame, threshold:
             .orderBy(F.desc_nulls_last("final_health"), "engine_id"))
 
 
-def refresh_dashboard_model(readings: DataFrame, summary: DataFrame,
-                            dim_filters: dict | None = None, fact_filters: dict | None = None,
-                            config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Re-evaluate the dashboard's card measures under a slicer state.
+def dashboard_visuals(readings: DataFrame, log: DataFrame, config: FleetConfig = DEFAULT_CONFIG,
+                      ) -> dict[tuple[str, str], DataFrame]:
+    """The rows behind every visual, by page and name; cards are single numbers.
 
-    Returns ``(page, measure, value)``: the fleet-overview cards, and per-engine
-    measures summarised over the selected engines for the deep-dive pages.
+    The deep-dive page shows the smallest engine id of the readings.
     """
-    sel = measures.select_fleet(readings, summary, dim_filters, fact_filters, config)
-    spark = readings.sparkSession
-    cards = [
-        ("Fleet Overview", "total_engines", measures.total_engines(sel).first()[0]),
-        ("Fleet Overview", "critical_engines", measures.critical_engines(sel).first()[0]),
-        ("Fleet Overview", "fleet_health_score", measures.fleet_health_score(sel).first()[0]),
-        ("Fleet Overview", "engines_at_risk", measures.engines_at_risk(sel).first()[0]),
-        ("Fleet Overview", "fleet_risk_pct", measures.fleet_risk_pct(sel).first()[0]),
-    ]
-    per_engine = {
-        "avg_rul": measures.avg_rul(sel, ["engine_id"]),
-        "latest_degradation_rate": measures.latest_degradation_rate(sel),
-        "cycles_to_critical": measures.cycles_to_critical(sel),
-        "rul_vs_fleet_avg": measures.rul_vs_fleet_avg(sel),
-        "life_elapsed_pct": measures.life_elapsed_pct(sel),
+    summary = engine_summary(readings)
+    sel = measures.select_fleet(readings, summary, config=config)
+    engine = readings.agg(F.min("engine_id")).first()[0]
+    one = measures.select_fleet(readings.where(F.col("engine_id") == F.lit(engine)), summary, config=config)
+    queue = views.maintenance_queue(summary, log, config)
+    pages = {
+        "Fleet Overview": {
+            "total_engines": measures.total_engines(sel), "critical_engines": measures.critical_engines(sel),
+            "fleet_health_score": measures.fleet_health_score(sel), "avg_rul": measures.avg_rul(sel, ()),
+            "stage_distribution": reports.stage_distribution(readings),
+            "fleet_health_over_life": fleet_health_over_life(readings, config),
+            "avg_rul_by_regime": measures.avg_rul(sel), "engine_risk_scatter": engine_risk_scatter(summary)},
+        "Engine Deep Dive": {
+            "avg_rul": measures.avg_rul(one, ()), "cycles_to_critical": measures.cycles_to_critical(one, ()),
+            "engine_health_trend": engine_health_trend(readings, engine, config),
+            "sensor_series": sensor_series(one.facts, config=config),
+            "anomaly_timeline": log.where(F.col("engine_id") == F.lit(engine)),
+            "sensor_rul_correlation": reports.sensor_rul_correlation(readings, config)},
+        "Sensor Analytics": {
+            "sensor_series": sensor_series(readings, config=config), "sensor_heatmap": sensor_heatmap(readings, config),
+            "sensor_boxplot": sensor_boxplot(readings, config)},
+        "Maintenance Scheduling": {
+            "maintenance_queue": queue, "maintenance_urgency": maintenance_urgency(queue),
+            "stage_share_over_life": stage_share_over_life(readings, config),
+            "engines_nearing_failure": engines_nearing_failure(readings, summary)},
     }
-    parts = [spark.createDataFrame([(p, m, None if v is None else float(v)) for p, m, v in cards],
-                                   "page string, measure string, value double")]
-    for name, df in per_engine.items():
-        parts.append(df.agg(F.avg(F.col(name).cast("double")).alias("value"))
-                     .select(F.lit("Engine Deep Dive").alias("page"),
-                             F.lit(f"mean_{name}").alias("measure"), "value"))
-    colors = measures.health_stage_color(sel).groupBy("color").agg(F.count(F.lit(1)).alias("n"))
-    parts.append(colors.select(F.lit("Maintenance Planning").alias("page"),
-                               F.concat(F.lit("engines_colored_"), F.col("color")).alias("measure"),
-                               F.col("n").cast("double").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return {(page, visual): rows for page, found in pages.items() for visual, rows in found.items()}
+
+
+CARDS = {("Fleet Overview", v) for v in ("total_engines", "critical_engines", "fleet_health_score", "avg_rul")} | {
+    ("Engine Deep Dive", v) for v in ("avg_rul", "cycles_to_critical")}
+
+
+def refresh_dashboard_model(readings: DataFrame, log: DataFrame, slicers: dict[str, str | None] | None = None,
+                            config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Evaluate every visual of the four pages under each slicer state.
+
+    ``slicers`` names the states: None keeps all rows, a regime keeps the readings and logged
+    events of engines with that primary regime.  Returns ``(slicer, page, visual, row_count,
+    value)``: cards have their number as value, other visuals the number of their rows.
+    """
+    slicers = {"none": None, "mid_lo": "mid_lo"} if slicers is None else slicers
+    results = []
+    for name, regime in slicers.items():
+        own, events = readings, log
+        if regime is not None:
+            engines = engine_summary(readings).where(F.col("primary_regime") == regime)
+            own, events = keep_engines(readings, engines), keep_engines(log, engines)
+        for (page, visual), rows in dashboard_visuals(own, events, config).items():
+            if (page, visual) in CARDS:
+                count, value = F.lit(1).cast("long"), F.max(F.col(rows.columns[0]).cast("double"))
+            else:
+                count, value = F.count(F.lit(1)), F.lit(None).cast("double")
+            results.append(rows.agg(count.alias("row_count"), value.alias("value")).select(
+                F.lit(name).alias("slicer"), F.lit(page).alias("page"), F.lit(visual).alias("visual"),
+                "row_count", "value"))
+    return reduce(DataFrame.unionByName, results)
+
 
 
 # Reference SQL (DuckDB) of the dashboard datasets over the staged readings.
@@ -166,7 +199,8 @@ WHERE engine_id = (SELECT min(engine_id) FROM reporting_readings) ORDER BY cycle
 
 ANOMALY_TIMELINE_SQL = """
 SELECT cycle, anomaly_type, severity FROM anomaly_history
-WHERE engine_id = (SELECT min(engine_id) FROM anomaly_history) ORDER BY cycle, anomaly_type
+WHERE engine_id = (SELECT min(engine_id) FROM anomaly_history JOIN reporting_readings USING (engine_id))
+ORDER BY cycle, anomaly_type
 """
 
 SENSOR_SERIES_SQL = " UNION ALL ".join(

@@ -4,19 +4,21 @@ A :class:`Selection` keeps the facts (readings), the engine dimension and the
 slicers per column.  Dimension slicers narrow the facts through the engines they
 keep; fact slicers narrow only the facts.  A measure that overrides a column (a
 fixed predicate on it) drops any slicer on that column first.  ``by`` lists the
-grouping columns; empty means one overall value.
+grouping columns; empty means one overall value.  A column that only the facts have
+narrows the facts of each group, while the dimension stays whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.config import DEFAULT_CONFIG, FleetConfig
-from fleetlife.plans.joins import keep_engines
+from fleetlife.plans.joins import join_groups, keep_engines
 from fleetlife.operators.pipeline import with_engine_summary
 
 
@@ -47,7 +49,7 @@ class Selection:
         for c, values in self.fact_filters.items():
             out = out.filter(F.col(c).isin(list(values)))
         if self.dim_filters:
-            out = keep_engines(out, self.dimension(), size=self.config.segment_cycles)
+            out = keep_engines(out, self.dimension())
         return out
 
 
@@ -62,7 +64,7 @@ def apply_role_filter(readings: DataFrame, summary: DataFrame, regime: str = "mi
     """Restrict dimension and facts to engines of one primary regime, before any
     measure (including those that ignore slicers).  A row filter, not access control."""
     dim = summary.filter(F.col("primary_regime") == regime)
-    facts = keep_engines(readings, dim, size=config.segment_cycles)
+    facts = keep_engines(readings, dim)
     return Selection(facts, dim, config=config)
 
 
@@ -70,10 +72,21 @@ def _group(df: DataFrame, by: Sequence[str]):
     return df.groupBy(*by) if by else df.groupBy()
 
 
+def _of_dimension(sel: Selection, by: Sequence[str], value, all_engines: bool = False) -> DataFrame:
+    """An aggregate over the dimension for each group of the selected facts."""
+    shared = [c for c in by if c in sel.dim.columns]
+    found = _group(sel.dim if all_engines else sel.dimension(), shared).agg(value)
+    if list(by) == shared:
+        return found
+    groups = sel.selected_facts().select(*by).distinct()
+    if shared:
+        return join_groups(groups, found, shared)
+    return groups.withColumn(found.columns[0], F.lit(found.first()[0]))
+
+
 def total_engines(sel: Selection, by: Sequence[str] = ()) -> DataFrame:
     """Distinct engines in the selected dimension; fact slicers never change it."""
-    return _group(sel.dimension(), by).agg(
-        F.count_distinct("engine_id").cast("long").alias("total_engines"))
+    return _of_dimension(sel, by, F.count_distinct("engine_id").cast("long").alias("total_engines"))
 
 
 def avg_rul(sel: Selection, by: Sequence[str] = ("op_regime",)) -> DataFrame:
@@ -105,63 +118,59 @@ def engines_at_risk(sel: Selection, by: Sequence[str] = ()) -> DataFrame:
                           F.col("health_index") > F.lit(sel.config.at_risk_health), "engines_at_risk")
 
 
-def fleet_risk_pct(sel: Selection) -> DataFrame:
+def fleet_risk_pct(sel: Selection, by: Sequence[str] = ()) -> DataFrame:
     """Critical-or-Severe engines over total engines, as a fraction; 0 on an empty fleet."""
     s = sel.without("health_stage")
-    risky = s.selected_facts().agg(F.count_distinct(
-        F.when(F.col("health_stage").isin("Critical", "Severe"), F.col("engine_id"))).alias("_r")).first()[0]
-    total = total_engines(sel).first()[0]
-    value = float(risky) / float(total) if total else 0.0
-    return sel.facts.sparkSession.createDataFrame([(value,)], "fleet_risk_pct double")
+    by = [b for b in by if b != "health_stage"]
+    risky = _engines_where(s, by, F.col("health_stage").isin("Critical", "Severe"), "_risky")
+    share = F.try_divide(F.col("_risky").cast("double"), F.col("total_engines").cast("double"))
+    return join_groups(risky, total_engines(s, by), by).select(
+        *by, F.coalesce(share, F.lit(0.0)).alias("fleet_risk_pct"))
 
 
-def _per_cycle(facts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and cycle: sum, count and maximum of non-null health."""
+def _health_by_cycle(facts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and cycle: sum and count of non-null health."""
     return facts.groupBy(*by, "cycle").agg(
-        F.sum("health_index").alias("_hsum"), F.count("health_index").alias("_hn"),
-        F.max("health_index").alias("_hmax"))
+        F.sum("health_index").alias("_sum"), F.count("health_index").alias("_n"))
 
 
 def latest_degradation_rate(sel: Selection, by: Sequence[str] = ("engine_id",)) -> DataFrame:
-    """Mean health at the group's last cycle minus mean health exactly ``lag``
+    """Mean health at the group's last selected cycle minus mean health exactly ``lag``
     cycles before; null when that cycle has no health.  A null current counts as 0.
 
-    Works on a per-(group, cycle) table and joins on (group, cycle), a key with
-    no hot value.
+    The two cycles are read without any slicer on ``cycle``.  Works on a per-(group, cycle)
+    table and joins on (group, cycle), a key with no hot value.
     """
-    by = list(by)
-    lag = sel.config.degradation_lag
-    cyc = _per_cycle(sel.selected_facts(), by).withColumn(
-        "_mean", F.try_divide(F.col("_hsum"), F.col("_hn").cast("double")))
-    last = cyc.groupBy(*by).agg(F.max("cycle").alias("cycle"))
-    now = last.join(cyc.select(*by, "cycle", F.col("_mean").alias("_now")), [*by, "cycle"], "left")
-    then = cyc.select(*by, (F.col("cycle") + F.lit(lag)).alias("cycle"), F.col("_mean").alias("_then"))
-    out = now.join(then, [*by, "cycle"], "left")
-    return out.select(*by, (F.coalesce(F.col("_now"), F.lit(0.0)) - F.col("_then"))
-                      .alias("latest_degradation_rate"))
+    by, lag = list(by), sel.config.degradation_lag
+    last = _group(sel.selected_facts(), by).agg(F.max("cycle").alias("cycle"))
+    mean = F.try_divide(F.col("_sum"), F.col("_n").cast("double"))
+    means = _health_by_cycle(sel.without("cycle").selected_facts(), by)
+    now = join_groups(last, means.select(*by, "cycle", mean.alias("_now")), [*by, "cycle"])
+    then = means.select(*by, (F.col("cycle") + lag).alias("cycle"), mean.alias("_then"))
+    return join_groups(now, then, [*by, "cycle"]).select(
+        *by, (F.coalesce("_now", F.lit(0.0)) - F.col("_then")).alias("latest_degradation_rate"))
 
 
 def cycles_to_critical(sel: Selection, by: Sequence[str] = ("engine_id",)) -> DataFrame:
     """The dashboard's level-based projection: ``floor((0.75 - H) / (m / 20))``.
 
-    ``H`` is the group's greatest health and ``m`` its mean health over the last
-    ``lookback`` + 1 cycles.  Null unless ``m > 0`` and ``H < 0.75``.  Not a real
-    forecast: ``m`` is a level, not a rate.
+    ``H`` is the group's greatest health and ``m`` the mean health of its greatest engine id
+    over the last ``lookback`` + 1 cycles of the group.  Null unless ``m > 0`` and
+    ``H < 0.75``.  Not a real forecast: ``m`` is a level, not a rate.
     """
-    by = list(by)
-    cfg = sel.config
-    cyc = _per_cycle(sel.selected_facts(), by)
-    top = cyc.groupBy(*by).agg(F.max("cycle").alias("_last"), F.max("_hmax").alias("_H"))
-    recent = top.select(*by, "_H", F.explode(F.sequence(F.col("_last") - F.lit(cfg.projection_lookback),
-                                                         F.col("_last"))).alias("cycle"))
-    joined = recent.join(cyc.select(*by, "cycle", "_hsum", "_hn"), [*by, "cycle"], "left")
-    agg = joined.groupBy(*by).agg(F.first("_H").alias("_H"), F.sum("_hsum").alias("_s"),
-                                  F.sum("_hn").alias("_n"))
-    m = F.try_divide(F.col("_s"), F.col("_n").cast("double"))
-    lb = float(cfg.projection_lookback)
-    proj = F.when((m > 0) & (F.col("_H") < F.lit(cfg.projection_health)),
-                  F.floor((F.lit(cfg.projection_health) - F.col("_H")) / (m / F.lit(lb))))
-    return agg.select(*by, proj.cast("long").alias("cycles_to_critical"))
+    by, cfg, facts = list(by), sel.config, sel.selected_facts()
+    top = _group(facts, by).agg(F.max("cycle").alias("_last"), F.max("health_index").alias("_H"),
+                                F.max("engine_id").alias("_engine"))
+    recent = top.select(*by, F.col("_engine").alias("_id"), F.explode(F.sequence(
+        F.col("_last") - cfg.projection_lookback, F.col("_last"))).alias("cycle"))
+    # Renamed, so that grouping by engine does not name a column twice.
+    cycles = _health_by_cycle(facts.withColumn("_id", F.col("engine_id")), [*by, "_id"])
+    level = _group(join_groups(recent, cycles, [*by, "_id", "cycle"]), by).agg(
+        F.try_divide(F.sum("_sum"), F.sum("_n").cast("double")).alias("_m"))
+    ready = (F.col("_m") > 0) & (F.col("_H") < cfg.projection_health)
+    steps = F.floor((F.lit(cfg.projection_health) - F.col("_H")) / (F.col("_m") / float(cfg.projection_lookback)))
+    return join_groups(top, level, by).select(
+        *by, F.when(ready, steps).cast("long").alias("cycles_to_critical"))
 
 
 # Colour code of each health stage for conditional formatting; other values grey.
@@ -189,18 +198,43 @@ def rul_vs_fleet_avg(sel: Selection, by: Sequence[str] = ("engine_id",)) -> Data
     """The group's greatest total RUL minus the mean over the whole dimension,
     which ignores every slicer (but not the role filter)."""
     fleet = sel.dim.agg(F.avg("total_rul")).first()[0]
-    return (_group(sel.dimension(), by).agg(F.max("total_rul").alias("_t"))
-            .select(*by, (F.col("_t") - F.lit(fleet).cast("double")).alias("rul_vs_fleet_avg")))
+    return _of_dimension(sel, by, F.max("total_rul").alias("_t")).select(
+        *by, (F.col("_t") - F.lit(fleet).cast("double")).alias("rul_vs_fleet_avg"))
 
 
 def life_elapsed_pct(sel: Selection, by: Sequence[str] = ("engine_id",)) -> DataFrame:
     """``100 * max(fact cycle) / max(max_cycle)`` per group; 0 when the divisor is
     0 or missing.  Facts and dimension are aggregated apart, then joined."""
-    by = list(by)
-    facts = sel.selected_facts().groupBy(*by).agg(F.max("cycle").alias("_c"))
-    dim = sel.dimension().groupBy(*by).agg(F.max("max_cycle").alias("_m"))
+    facts = _group(sel.selected_facts(), by).agg(F.max("cycle").alias("_c"))
+    dim = _of_dimension(sel, by, F.max("max_cycle").alias("_m"))
     pct = F.coalesce(F.try_divide(F.lit(100.0) * F.col("_c"), F.col("_m").cast("double")), F.lit(0.0))
-    return facts.join(dim, by, "left").select(*by, pct.alias("life_elapsed_pct"))
+    return join_groups(facts, dim, by).select(*by, pct.alias("life_elapsed_pct"))
+
+
+# The measures of a report, each with one value column for each group.
+MEASURES = (total_engines, avg_rul, critical_engines, fleet_health_score, engines_at_risk, fleet_risk_pct,
+            latest_degradation_rate, cycles_to_critical, health_stage_color, rul_vs_fleet_avg, life_elapsed_pct)
+
+
+def measures_by_grouping(sel: Selection, groupings: Sequence[str | None] = (None, "engine_id", "op_regime"),
+                         ) -> DataFrame:
+    """All measures for the whole selection (None) and for each value of the given columns.
+
+    ``grouping`` is ``fleet`` or the column's name, ``group_value`` the value as text.
+    """
+    tables = []
+    for column in groupings:
+        by = [column] if column else []
+        found = _group(sel.selected_facts(), by).agg(F.count(F.lit(1)).alias("_rows"))
+        for measure in MEASURES:
+            values = measure(sel, by)
+            if measure is health_stage_color:
+                values = values.select(*by, F.col("color").alias("health_stage_color"))
+            found = join_groups(found, values, by)
+        value = F.col(column).cast("string") if column else F.lit(None).cast("string")
+        tables.append(found.select(F.lit(column or "fleet").alias("grouping"), value.alias("group_value"),
+                                   *[m.__name__ for m in MEASURES]))
+    return reduce(DataFrame.unionByName, tables)
 
 
 # Reference SQL (DuckDB) of each measure with no slicer set: the staged readings

@@ -1,27 +1,30 @@
-"""Restricting readings to a set of engines without a hot shuffle key."""
+"""Joins that keep rows with null keys, and the restriction of readings to some engines."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.plans.segments import SEG, segment_of
 
-# Largest engine list broadcast to every task (about 16 bytes an engine).
-BROADCAST_ENGINE_LIMIT = 2_000_000
+def keep_engines(facts: DataFrame, engines: DataFrame) -> DataFrame:
+    """Rows of ``facts`` whose ``engine_id`` appears in ``engines``.
 
+    A plain semi-join: adaptive execution broadcasts a short list of engines and splits
+    the partition of an engine with a great many readings.
+    """
+    return facts.join(engines.select("engine_id").distinct(), "engine_id", "left_semi")
 
-def keep_engines(facts: DataFrame, engines: DataFrame, size: int = 65536,
-                 broadcast_limit: int = BROADCAST_ENGINE_LIMIT) -> DataFrame:
-    """Rows of ``facts`` whose ``engine_id`` appears in ``engines``.
 
-    A list of at most ``broadcast_limit`` engines (counted first) is broadcast.
-    Beyond that, the filter goes through the facts' ``(engine_id, segment)`` keys,
-    so that no single engine is funnelled into one shuffle partition.
+def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on the grouping columns ``by``, null matching null.
+
+    Without columns both sides are single rows, which are joined with each other.
     """
-    ids = engines.select("engine_id").distinct()
-    if ids.count() <= broadcast_limit:
-        return facts.join(F.broadcast(ids), "engine_id", "left_semi")
-    with_seg = facts.withColumn(SEG, segment_of("cycle", size))
-    keys = with_seg.select("engine_id", SEG).distinct().join(ids, "engine_id", "left_semi")
-    return with_seg.join(keys, ["engine_id", SEG], "left_semi").drop(SEG)
+    keys = [f"_{c}" for c in by] or ["_all"]
+    right = right.withColumnsRenamed({c: f"_{c}" for c in by}) if by else right.withColumn("_all", F.lit(1))
+    left = left if by else left.withColumn("_own", F.lit(1))
+    match = reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[k]) for c, k in zip(by or ["_own"], keys)])
+    return left.join(right, match, how).drop(*keys, "_own")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -56,15 +57,24 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_root(spark), "fleetlife", job, uuid.uuid4().hex)
 
 
+def lasting_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder that keeps the outputs of ``job`` over ``tables_dir`` from run to run."""
+    source = hashlib.sha256(os.path.normpath(tables_dir).encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "fleetlife", job, source)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and
     read it back.
 
     The plan runs once, the table survives executor loss, and later passes read
-    compressed columns with statistics instead of recomputing the lineage.
+    compressed columns with statistics instead of recomputing the lineage.  It is removed
+    when the session's JVM ends.
     """
     path = os.path.join(checkpoint_root(df.sparkSession), "fleetlife", "cuts", uuid.uuid4().hex)
     df.write.parquet(path)
+    made = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).deleteOnExit(made)
     return df.sparkSession.read.parquet(path)
 
 
