@@ -228,14 +228,25 @@ def _master_run(spark, d):
 
 
 def cleaned_master(spark: SparkSession, d: str) -> DataFrame:
-    """Run the whole cleaning pipeline; write the master and its rolling features; return the master."""
+    """Run the whole cleaning pipeline; write the master and its rolling features; return the master.
+
+    Reports of the latest run tell the rows dropped by reason, the sensors dropped and the
+    values clipped.
+    """
     run = _master_run(spark, d)
     out = work_dir(spark, "cleaned_master")
     # Sorted by key inside each file, so row-group statistics prune engine lookups.  The
     # rolling rows already leave their window in engine and cycle order.
     run.master.sortWithinPartitions("engine_id", "cycle").write.parquet(os.path.join(out, "master"))
     run.rolling.write.parquet(os.path.join(out, "rolling_features"))
-    return spark.read.parquet(os.path.join(out, "master"))
+    master = spark.read.parquet(os.path.join(out, "master"))
+    reports_dir = lasting_dir(spark, "cleaning_reports", d)
+    for name, rows in {
+        "drop_counts": cleaning.drop_counts(_raw(spark, d).count(), master.count(), run.rejected),
+        "sensor_selection": run.selection, "values_clipped": run.outliers,
+    }.items():
+        rows.write.mode("overwrite").parquet(os.path.join(reports_dir, name))
+    return master
 
 
 def readings_fact(spark: SparkSession, d: str) -> DataFrame:
@@ -280,12 +291,17 @@ def register_reporting_views(spark: SparkSession, d: str) -> DataFrame:
 # --- test split ------------------------------------------------------------------------
 
 def ingest_test_logs(spark: SparkSession, d: str) -> DataFrame:
-    """Parse raw test-split lines into typed readings, write them and the quarantine; return them."""
-    parsed = text_logs.parse_test_logs(read_table(spark, d, "log_lines"))
+    """Parse raw test-split lines into typed readings, write them and the quarantine; return them.
+
+    The numbers of lines read, blank, kept and quarantined are written beside them.
+    """
+    lines = read_table(spark, d, "log_lines")
+    parsed = text_logs.parse_test_logs(lines)
     out = work_dir(spark, "test_split")
     parsed.write(out)
     schema = parsed.tagged.schema.add("status", "string")
     stored = spark.read.schema(schema).parquet(out)
+    text_logs.line_counts(lines, stored).write.mode("overwrite").parquet(lasting_dir(spark, "test_split_counts", d))
     return stored.filter(F.col("status") == "kept").select(*parsed.readings.columns)
 
 

@@ -63,13 +63,16 @@ class IngestedLogs:
         status = F.when(F.col("reason").isNull(), "kept").otherwise("quarantined")
         self.tagged.withColumn("status", status).write.partitionBy("status").parquet(out_dir)
 
-    def line_counts(self, lines: DataFrame) -> DataFrame:
-        """Lines read, kept and quarantined."""
-        read = lines.agg(F.count(F.lit(1)).alias("n")).select(F.lit("read").alias("what"), "n")
-        kept = self.readings.agg(F.count(F.lit(1)).alias("n")).select(F.lit("kept").alias("what"), "n")
-        bad = self.quarantine.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("quarantined").alias("what"), "n")
-        return read.unionByName(kept).unionByName(bad)
+
+def line_counts(lines: DataFrame, stored: DataFrame, prefix: str = "test_") -> DataFrame:
+    """Lines of the test split read, blank, kept and quarantined, from the written rows and
+    their ``status``; the last three add up to the first."""
+    own = lines.where(F.col("file_name").startswith(prefix))
+    read = own.select(F.inline(F.array(
+        F.struct(F.lit("read").alias("what"), F.lit(True).alias("counts")),
+        F.struct(F.lit("blank").alias("what"), (F.coalesce(trimmed(F.col("line")), F.lit("")) == "").alias("counts")))))
+    written = stored.select(F.col("status").alias("what"), F.lit(True).alias("counts"))
+    return read.unionAll(written).groupBy("what").agg(F.count_if("counts").alias("lines"))
 
 
 def parse_test_logs(lines: DataFrame, prefix: str = "test_") -> IngestedLogs:

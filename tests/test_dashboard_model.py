@@ -94,3 +94,20 @@ def test_validation_accounts_for_set_aside_rows(spark, small_dir):
     counts = {r.reason: r.rows for r in spark.read.parquet(f"{out}/drop_counts").collect()}
     raw = spark.read.parquet(f"{small_dir}/engine_readings.parquet")
     assert sum(counts.values()) + jobs.validate_readings(spark, small_dir).count() == raw.count()
+
+
+def test_line_counts_add_up(spark, small_dir):
+    kept = jobs.ingest_test_logs(spark, small_dir).count()
+    counts = {r.what: r.lines for r in spark.read.parquet(lasting_dir(spark, "test_split_counts", small_dir)).collect()}
+    lines = spark.read.parquet(f"{small_dir}/log_lines.parquet").where("file_name like 'test!_%' escape '!'").count()
+    assert counts["kept"] == kept and counts["read"] == lines
+    assert counts["read"] == counts["kept"] + counts["quarantined"] + counts["blank"]
+
+
+def test_cleaning_reports(spark, small_dir):
+    rows = jobs.cleaned_master(spark, small_dir).count()
+    out = lasting_dir(spark, "cleaning_reports", small_dir)
+    dropped = spark.read.parquet(f"{out}/drop_counts").agg(F.sum("rows")).first()[0]
+    assert rows + dropped == spark.read.parquet(f"{small_dir}/engine_readings.parquet").count()
+    assert spark.read.parquet(f"{out}/sensor_selection").count() > 0
+    assert spark.read.parquet(f"{out}/values_clipped").count() > 0
