@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
@@ -31,31 +32,50 @@ def letters(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(LETTERS).split())
 
 
+def _draw_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shuffle the words of each whole text and keep as many bytes as its row allows."""
+    for batch in batches:
+        drawn = []
+        for text, room in zip(batch.column("text"), batch.column("room")):
+            words = letters(text.as_py()).split()
+            random.Random(0).shuffle(words)
+            drawn.append(b" ".join(words)[:room.as_py()])
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("hash"), pa.array(drawn, pa.binary())],
+                                         ["lang", "hash", "words"])
+
+
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        dictionary_bytes: int = 65_536, texts: int = 200) -> dict[str, bytes]:
-    """A dictionary per language from about ``texts`` labelled texts each.
+    """A dictionary per language from about ``texts`` different labelled texts each.
 
-    The texts are those with the lowest hashes.  Each adds at most 4 KB, so the sample is
-    bounded by the number of languages.  Their words are shuffled, so that a passage quoted
-    in another language's texts gives it no long match.  Languages come in order of their
-    number of texts.  Rows without letters or without a language are left out.
+    The texts are those with the lowest hashes, one at least; copies count once.  Each adds
+    words from all over it, 4 KB or its part of the dictionary, so the sample is bounded by
+    the number of languages.  The words are shuffled, so that a passage quoted in another
+    language's texts gives it no long match.  Languages come in order of their number of
+    different texts.  Rows without letters or without a language are left out.
     """
     known = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text"))
+    place = F.pmod("hash", F.lit(1 << 30))
+    found = (known.select("lang", "hash").distinct().groupBy("lang")
+             .agg(F.count("*").alias("n"), F.min(place).alias("least")).collect())
+    if not found:
         return {}
+
+    def of_language(values: dict[str, int]) -> Column:
+        return F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), F.col("lang"))
+
     # A text is taken when its hash falls in the share that its language needs.
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts / n))])
-    hashed = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    taken = known.where(hashed <= F.element_at(share, F.col("lang"))).select(
-        "lang", F.substring("text", 1, 4096).alias("text"))
-    words: dict[str, list[bytes]] = {lang: [] for lang in sorted(counts, key=lambda x: (-counts[x], x))}
-    for lang, text in taken.distinct().orderBy("lang", F.xxhash64("text")).toLocalIterator():
-        words[lang] += letters(text).split()
-    for found in words.values():
-        random.Random(0).shuffle(found)
-    return {lang: b" ".join(found)[:dictionary_bytes] for lang, found in words.items() if found}
+    last = {r.lang: max(r.least, (1 << 30) * texts // r.n) for r in found}
+    room = {r.lang: max(BLOCK, dictionary_bytes // min(r.n, texts)) for r in found}
+    taken = (known.where(place <= of_language(last)).withColumn("room", of_language(room))
+             .mapInArrow(_draw_words, "lang string, hash long, words binary").distinct())
+    words: dict[str, list[bytes]] = {r.lang: [] for r in sorted(found, key=lambda r: (-r.n, r.lang))}
+    for lang, _, drawn in taken.orderBy("lang", "hash").toLocalIterator():
+        words[lang] += bytes(drawn).split()
+    for content in words.values():
+        random.Random(0).shuffle(content)
+    return {lang: b" ".join(content)[:dictionary_bytes] for lang, content in words.items() if content}
 
 
 def _identifier(dictionaries, min_margin: float, level: int) -> Callable:

@@ -30,5 +30,16 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert {r.lang_pred for r in identify_language(df, {}).collect()} == {UNKNOWN}
 
 
+def test_copies_and_late_words_do_not_shrink_the_sample(spark):
+    texts = [f"{w} {w}s" for w in WORDS["en"]]
+    rows = [(t, "en") for t in texts] + [(texts[0], "en")] * 5000 + [("1 " * 3000 + "rivière", "fr"), ("ß", "de")]
+    found = learn_dictionaries(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(found["en"].split()) == {w.encode() for t in texts for w in t.split()}
+    assert found["fr"] == "rivière".encode() and found["de"] == "ß".encode()
+    # A dictionary of one letter is still usable.
+    df = spark.createDataFrame([("the house of that small river",)], "text string")
+    assert identify_language(df, found).first().lang_pred == "en"
+
+
 def test_letters():
     assert letters("ÉTÉ!! à\n12 B") == "été à b".encode()
