@@ -93,10 +93,11 @@ def line_digests(docs: DataFrame, id_col: str, text_col: str, min_chars: int) ->
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                min_chars: int = 10, batches: int = 3, fanout: int = 4) -> DataFrame:
+                min_chars: int = 10, batches: int = 4, fanout: int = 3) -> DataFrame:
     """Drop every line whose key an earlier document (by ``id_col``) holds.
 
-    Documents are taken in ``batches`` ranges of ascending numeric ``id_col``.  Adds
+    Documents are taken in ``batches`` ranges of ascending numeric ``id_col``; every
+    ``fanout`` runs of digests are merged into a larger one.  Adds
     ``n_lines`` (lines before dropping), ``n_dropped`` and ``kept_text``, replacing
     columns of those names.  Lines with keys under ``min_chars`` characters always stay.
 

@@ -52,3 +52,11 @@ def test_runs_are_merged_and_hold_each_digest_once(spark, scratch):
             "cast(cast(id as string) as binary) as digest", "id"))
     assert [len(x) for x in runs.levels] == [1, 0, 1]
     assert runs.seen().count() == runs.seen().select("digest").distinct().count() == 55
+
+
+def test_runs_are_merged_by_default(spark, monkeypatch):
+    levels, write = [], LineRuns._write
+    monkeypatch.setattr(LineRuns, "_write", lambda self, keys, level: (levels.append(level), write(self, keys, level)))
+    rows = [(i, "p", f"own line number {i}\nA line many documents hold", "x") for i in range(40)]
+    assert run(spark, rows) == expected(rows)
+    assert levels == [0, 0, 0, 1, 0]
