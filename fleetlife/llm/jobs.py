@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.llm import (
-    decontaminate, html_text, language, line_dedup, lm_scoring, ngram_join, packing,
-    personal_data, toxicity,
+    decontaminate, html_text, language, line_dedup, lm_scoring, neighbours, ngram_join, packing,
+    personal_data, phrases, toxicity, whitening,
 )
 from fleetlife.session import read_table
 
@@ -105,3 +105,19 @@ def score_document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return lm_scoring.score_texts(docs, "learn", ranks).select(
         "doc_id", (~F.col("learn")).alias("held_out"), *lm_scoring.RESULTS)
+
+
+def find_nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all of them."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(rows, rows.where(F.col("vec_id") % 50 == 0))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the first four principal components, scaled to variance 1."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.find_collocations(read_table(spark, tables_dir, "documents").select("text", "lang"))
