@@ -78,10 +78,11 @@ def nearest_neighbours(df: DataFrame, queries: DataFrame, id_col: str = "vec_id"
     first = distinct.select(F.size("vector").alias("length")).first()
     shards = max(1, round(math.sqrt(distinct.count()) / SHARD_ROOTS))
     index = distinct.withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(shards)))
-    asked = (usable(queries).where(F.size("vector") == (first.length if first else 0)).groupBy(F.col("id").alias("query_id"))
-             .agg(F.min("vector").alias("vector")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    found = (index.groupBy("shard").cogroup(asked.groupBy("shard"))
-             .applyInArrow(_search_shard(count + 1, links, insert_effort, effort), "query_id long, ids array<long>, score double"))
+    asked = (usable(queries).where(F.size("vector") == (first.length if first else 0))
+             .groupBy(F.col("id").alias("query_id")).agg(F.min("vector").alias("vector"))
+             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    found = index.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(
+        _search_shard(count + 1, links, insert_effort, effort), "query_id long, ids array<long>, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
     return (found.select("query_id", F.explode("ids").alias(id_col), "score").where(F.col(id_col) != F.col("query_id"))
             .groupBy("query_id", id_col).agg(F.max("score").alias("score"))

@@ -304,5 +304,6 @@ def find_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
             .where(F.coalesce(F.col("outer_a") * 100 < F.col("a") * inside_percent, F.lit(True))))
     order = Window.partitionBy("lang").orderBy(F.desc("worst.score"), F.desc("a"), "phrase")
     totals = counts.where("size = 0").select("lang", F.col("n").alias("n"))
-    return (kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).join(F.broadcast(totals), "lang")
-            .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "worst.l", "worst.r", "n", "worst.score"))
+    first = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    return first.join(totals, "lang").select(
+        "lang", "rank", "phrase", "a", "worst.l", "worst.r", "n", "worst.score")

@@ -128,7 +128,8 @@ class SmallWorld:
                 ids = self._walk(queries, level, ids, EXPANDED_AT_ONCE)[0]
         return self._walk(queries, self.neighbours[:size], ids, effort)
 
-    def _walk(self, queries: np.ndarray, links: np.ndarray, entry: np.ndarray, effort: int) -> tuple[np.ndarray, np.ndarray]:
+    def _walk(self, queries: np.ndarray, links: np.ndarray, entry: np.ndarray,
+              effort: int) -> tuple[np.ndarray, np.ndarray]:
         """Search one level from the vectors ``entry`` of each query until nothing nearer turns up."""
         count, size = len(queries), len(links)
         seen = np.zeros(count * size, bool)

@@ -9,7 +9,8 @@ import numpy as np
 
 # Public split pattern of this vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_WORDS = 1_000_000
+# The cache is emptied when it holds this many words (about 50 MB); common ones soon return.
+CACHE_WORDS = 250_000
 AT_ONCE = 50_000
 
 

@@ -7,8 +7,8 @@ from functools import cache
 
 import numpy as np
 
-# The cache is emptied when it holds this many words (about 200 MB).
-CACHE_WORDS = 1_000_000
+# The cache is emptied when it holds this many words (about 50 MB); common ones soon return.
+CACHE_WORDS = 250_000
 
 
 class WordEncoder:

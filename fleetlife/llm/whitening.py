@@ -141,7 +141,8 @@ def fit_whitening(vectors: DataFrame, components: int) -> Whitening | None:
     """
     distinct = cut_lineage(vectors.select("_x").distinct())
     sums = (distinct.select(F.posexplode("_x")).groupBy("pos")
-            .agg(F.sum(F.col("col").cast("decimal(38,0)")).alias("sum"), F.count("*").alias("n")).orderBy("pos").collect())
+            .agg(F.sum(F.col("col").cast("decimal(38,0)")).alias("sum"), F.count("*").alias("n"))
+            .orderBy("pos").collect())
     if not sums:
         return None
     n, totals = sums[0].n, [int(r["sum"]) for r in sums]
