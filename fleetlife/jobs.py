@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.config import DEFAULT_CONFIG
 from fleetlife.operators import (
-    anomalies, checks, cleaning, dashboard, forecasts, labels, measures, pipeline, reports, views,
+    anomalies, checks, cleaning, dashboard, forecasts, held_out, labels, measures, pipeline, reports, views,
 )
 from fleetlife.operators.features import rolling_sensor_features as _rolling
 from fleetlife.session import lasting_dir, read_table, work_dir
@@ -99,9 +99,11 @@ def check_constraints(spark: SparkSession, d: str) -> DataFrame:
 def run_integrity_checks(spark: SparkSession, d: str) -> DataFrame:
     """How many rows each of the five integrity checks flags; their rows are written beside it."""
     out = lasting_dir(spark, "integrity", d)
+    written = {}
     for name, rows in checks.integrity_results(_staged(spark, d), CFG).items():
         rows.write.mode("overwrite").parquet(os.path.join(out, name))
-    return checks.run_integrity_checks(_staged(spark, d), CFG)
+        written[name] = spark.read.schema(rows.schema).parquet(os.path.join(out, name))
+    return checks.count_violations(written)
 
 
 # --- anomaly detection ---------------------------------------------------------
@@ -154,12 +156,10 @@ def validate_readings(spark: SparkSession, d: str) -> DataFrame:
 
     The rows set aside and their number by reason are written beside it.
     """
-    found = cleaning.validate_readings(_raw(spark, d))
+    found = cleaning.validate_readings(_raw(spark, d), checkpoint=True)
     out = lasting_dir(spark, "validation", d)
     found.rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
-    rejected = spark.read.parquet(os.path.join(out, "rejected"))
-    counts = cleaning.drop_counts(_raw(spark, d).count(), found.readings.count(), rejected)
-    counts.write.mode("overwrite").parquet(os.path.join(out, "drop_counts"))
+    found.drop_counts().write.mode("overwrite").parquet(os.path.join(out, "drop_counts"))
     return found.readings
 
 
@@ -239,14 +239,16 @@ def cleaned_master(spark: SparkSession, d: str) -> DataFrame:
     # rolling rows already leave their window in engine and cycle order.
     run.master.sortWithinPartitions("engine_id", "cycle").write.parquet(os.path.join(out, "master"))
     run.rolling.write.parquet(os.path.join(out, "rolling_features"))
-    master = spark.read.parquet(os.path.join(out, "master"))
     reports_dir = lasting_dir(spark, "cleaning_reports", d)
-    for name, rows in {
-        "drop_counts": cleaning.drop_counts(_raw(spark, d).count(), master.count(), run.rejected),
-        "sensor_selection": run.selection, "values_clipped": run.outliers,
-    }.items():
+    for name, rows in {"drop_counts": run.validated.drop_counts(), "sensor_selection": run.statistics.selection,
+                       "values_clipped": run.outliers}.items():
         rows.write.mode("overwrite").parquet(os.path.join(reports_dir, name))
-    return master
+    return spark.read.parquet(os.path.join(out, "master"))
+
+
+def cleaning_report(spark: SparkSession, d: str) -> DataFrame:
+    """Rows dropped, gaps filled, sensors dropped and values clipped by cleaning the training log."""
+    return pipeline.cleaning_report(_master_run(spark, d))
 
 
 def readings_fact(spark: SparkSession, d: str) -> DataFrame:
@@ -295,13 +297,12 @@ def ingest_test_logs(spark: SparkSession, d: str) -> DataFrame:
 
     The numbers of lines read, blank, kept and quarantined are written beside them.
     """
-    lines = read_table(spark, d, "log_lines")
-    parsed = text_logs.parse_test_logs(lines)
+    parsed = text_logs.parse_test_logs(read_table(spark, d, "log_lines"))
     out = work_dir(spark, "test_split")
     parsed.write(out)
     schema = parsed.tagged.schema.add("status", "string")
     stored = spark.read.schema(schema).parquet(out)
-    text_logs.line_counts(lines, stored).write.mode("overwrite").parquet(lasting_dir(spark, "test_split_counts", d))
+    text_logs.line_counts(stored).write.mode("overwrite").parquet(lasting_dir(spark, "test_split_counts", d))
     return stored.filter(F.col("status") == "kept").select(*parsed.readings.columns)
 
 
@@ -310,6 +311,28 @@ def read_rul_labels(spark: SparkSession, d: str) -> DataFrame:
     return text_logs.read_rul_labels(read_table(spark, d, "log_lines"))
 
 
+def _cleaned_test_split(spark, d, run):
+    lines = read_table(spark, d, "log_lines")
+    return held_out.clean_test_split(text_logs.ingest_test_logs(lines), text_logs.read_rul_labels(lines), run.statistics)
+
+
+def clean_test_split(spark: SparkSession, d: str) -> DataFrame:
+    """The test split cleaned and labelled with the training log's statistics."""
+    return _cleaned_test_split(spark, d, _master_run(spark, d))
+
+
+def test_split_rul_accuracy(spark: SparkSession, d: str) -> DataFrame:
+    """Last health of each test engine against the training fleet's with as much life left."""
+    run = _master_run(spark, d)
+    return held_out.test_split_rul_accuracy(_cleaned_test_split(spark, d, run), run.master)
+
+
+def predict_remaining_life(spark: SparkSession, d: str) -> DataFrame:
+    """Predicted and true capped remaining life of each test engine at its last reading."""
+    run = _master_run(spark, d)
+    return held_out.predict_remaining_life(_cleaned_test_split(spark, d, run), run.master, run.statistics)
+
+
 # --- views and reports -------------------------------------------------------------------
 
 def fleet_kpis(spark: SparkSession, d: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,9 +97,8 @@ def integrity_results(readings: DataFrame, config: FleetConfig = DEFAULT_CONFIG)
     }
 
 
-def run_integrity_checks(readings: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
-    """How many rows each check flags; for the null check, the sum of its counts."""
-    results = integrity_results(readings, config)
+def count_violations(results: dict[str, DataFrame]) -> DataFrame:
+    """How many rows each check's result has; for the null check, the sum of its counts."""
     parts = []
     for name, df in results.items():
         if name == "check_nulls":
@@ -108,10 +108,7 @@ def run_integrity_checks(readings: DataFrame, config: FleetConfig = DEFAULT_CONF
             part = df.agg(F.count(F.lit(1)).alias("violations")).select(
                 F.lit(name).alias("check_name"), "violations")
         parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Reference SQL (DuckDB) of each check over the staged readings.

@@ -1,8 +1,7 @@
 """Validation, null profile, imputation, sensor selection and outlier clipping.
 
-Global statistics (medians, quartiles, means) are computed in one aggregate pass
-each and collected as a single row, then applied as literals; that row has one
-value per sensor, so its size does not grow with the data.
+Global statistics (medians, quartiles, means) are collected as one value per sensor, then
+applied as literals, so what the driver holds does not grow with the data.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import types as T
 
 from fleetlife.config import ALL_SENSORS, DEFAULT_CONFIG, KEY_COLUMNS, RAW_COLUMNS, SETTING_COLUMNS, FleetConfig
 from fleetlife.functions.columns import nan_to_null
+from fleetlife.plans.quantiles import exact_quantiles
 from fleetlife.plans.segments import fill_forward_backward
 from fleetlife.session import cut_lineage
 
@@ -44,24 +44,23 @@ def enforce_types(df: DataFrame) -> DataFrame:
 
 @dataclass
 class ValidatedLog:
-    """Validated readings with the rows set aside and why."""
+    """Validated readings with the rows set aside and why.
+
+    ``distinct`` has every usable row once, with its number of copies and of rows that share
+    its key; readings and conflicting rows are drawn from it.
+    """
 
     readings: DataFrame
     rejected: DataFrame
+    distinct: DataFrame | None = None
 
     def drop_counts(self) -> DataFrame:
-        """Rows set aside per reason (conflicting keys count their distinct rows)."""
-        return self.rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def drop_counts(read: int, kept: int, rejected: DataFrame) -> DataFrame:
-    """Rows dropped by reason, given how many were read and kept.
-
-    What neither the kept nor the rejected rows account for are collapsed repeats.
-    """
-    repeats = F.lit(read - kept) - F.count(F.lit(1))
-    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")).unionByName(
-        rejected.agg(repeats.alias("rows")).select(F.lit("exact_repeat").alias("reason"), "rows"))
+        """Rows dropped by reason; all but one of equal usable rows are repeats."""
+        counts = self.rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+        if self.distinct is None:
+            return counts
+        return counts.unionByName(self.distinct.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("rows"))
+                                  .select(F.lit("exact_repeat").alias("reason"), "rows"))
 
 
 def _reject_reason() -> F.Column:
@@ -92,13 +91,21 @@ def drop_invalid_rows(df: DataFrame) -> ValidatedLog:
                         tagged.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"))
 
 
-def validate_readings(raw: DataFrame) -> ValidatedLog:
+def validate_readings(raw: DataFrame, checkpoint: bool = False) -> ValidatedLog:
     """Type the raw log, drop rows without a usable key, collapse exact repeats and
-    quarantine keys re-sent with different values.  One row per remaining key."""
+    quarantine keys re-sent with different values.  One row per remaining key.
+
+    The rows are shuffled once, by key.  With ``checkpoint`` they are written then, for
+    callers that read the readings, the rejected rows and their counts.
+    """
     usable = drop_invalid_rows(enforce_types(raw))
-    kept, conflicting = resolve_keys(usable.readings)
-    rejected = usable.rejected.unionByName(conflicting.withColumn("reason", F.lit("conflicting_resend")))
-    return ValidatedLog(kept.select(*RAW_COLUMNS), rejected)
+    distinct = (usable.readings.repartition(*KEY_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+                .withColumn("_sharing", F.count(F.lit(1)).over(Window.partitionBy(*KEY_COLUMNS))))
+    if checkpoint:
+        distinct = cut_lineage(distinct)
+    conflicting = distinct.where("_sharing > 1").select(*RAW_COLUMNS, F.lit("conflicting_resend").alias("reason"))
+    return ValidatedLog(distinct.where("_sharing = 1").select(*RAW_COLUMNS),
+                        usable.rejected.unionByName(conflicting), distinct)
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
@@ -111,8 +118,16 @@ def null_profile(df: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFra
                     (F.lit(100.0) * F.col("null_count") / F.col("_rows")).alias("null_pct")))
 
 
-def impute_sensors(df: DataFrame, sensors: Sequence[str] = ALL_SENSORS,
-                   config: FleetConfig = DEFAULT_CONFIG, checkpoint: bool = True) -> DataFrame:
+@dataclass
+class ImputedLog:
+    """Readings without gaps, and how many gaps of each sensor its engine could not fill."""
+
+    readings: DataFrame
+    left: dict[str, int]
+
+
+def fill_gaps(df: DataFrame, sensors: Sequence[str] = ALL_SENSORS, config: FleetConfig = DEFAULT_CONFIG,
+              checkpoint: bool = True) -> ImputedLog:
     """Per engine, fill each sensor forward then backward in cycle order; then fill
     what is left with the sensor's global median taken after that step.
 
@@ -123,23 +138,31 @@ def impute_sensors(df: DataFrame, sensors: Sequence[str] = ALL_SENSORS,
     filled = fill_forward_backward(df, sensors, size=config.segment_cycles)
     if checkpoint:
         filled = cut_lineage(filled)
-    left = filled.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in sensors]).first()
+    left = filled.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in sensors]).first().asDict()
     gaps = [c for c in sensors if left[c]]
-    if not gaps:
-        return filled
-    return fill_median(filled, gaps, config.approx_quantiles, config.quantile_accuracy)
+    return ImputedLog(fill_median(filled, gaps, config.approx_quantiles, config.quantile_accuracy) if gaps else filled, left)
+
+
+def impute_sensors(df: DataFrame, sensors: Sequence[str] = ALL_SENSORS,
+                   config: FleetConfig = DEFAULT_CONFIG, checkpoint: bool = True) -> DataFrame:
+    """The readings of :func:`fill_gaps`."""
+    return fill_gaps(df, sensors, config, checkpoint).readings
 
 
 def fill_median(df: DataFrame, cols: Sequence[str], approx: bool = False,
                 accuracy: int = 10000) -> DataFrame:
-    """Fill the nulls of each column with its global median (one aggregate pass);
-    exact (mean of the two middle values on an even count) unless ``approx``."""
+    """Fill the nulls of each column with its global median: exact (mean of the two middle
+    values on an even count) unless ``approx``.  A column without values stays null."""
     if approx:
-        medians = df.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in cols]).first()
+        medians = df.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in cols]).first().asDict()
     else:
-        medians = df.agg(*[F.median(c).alias(c) for c in cols]).first()
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(medians[c]).cast("double"))
-                           for c in cols if medians[c] is not None})
+        medians = {c: m for (_, c), (m,) in exact_quantiles(df, cols, [0.5]).items()}
+    return fill_with(df, {c: medians.get(c) for c in cols})
+
+
+def fill_with(df: DataFrame, values: dict[str, float | None]) -> DataFrame:
+    """Fill the nulls of each column with its value, if it has one."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast("double")) for c, v in values.items() if v is not None})
 
 
 def variation_profile(df: DataFrame, sensors: Sequence[str] = ALL_SENSORS,
@@ -209,32 +232,27 @@ class Fences:
 
 def quartiles(df: DataFrame, sensors: Sequence[str], approx: bool = False,
               accuracy: int = 10000) -> dict[str, Fences]:
-    """Global lower and upper quartiles per sensor in one pass.
+    """Global lower and upper quartiles per sensor.
 
     Exact quartiles interpolate linearly between closest ranks; the approximate
-    ones keep a rank error below ``n / accuracy`` with bounded memory.
+    ones take one pass and keep a rank error below ``n / accuracy``.
     """
     if not sensors:
         return {}
     if approx:
-        exprs = [F.percentile_approx(c, [0.25, 0.75], accuracy).alias(c) for c in sensors]
+        row = df.agg(*[F.percentile_approx(c, [0.25, 0.75], accuracy).alias(c) for c in sensors]).first()
+        found = {c: row[c] for c in sensors if row[c]}
     else:
-        exprs = [F.percentile(c, [0.25, 0.75]).alias(c) for c in sensors]
-    row = df.agg(*exprs).first()
-    out = {}
-    for c in sensors:
-        q = row[c]
-        out[c] = Fences(None, None) if q is None else Fences(
-            None if q[0] is None else float(q[0]), None if q[1] is None else float(q[1]))
-    return out
+        found = {c: q for (_, c), q in exact_quantiles(df, sensors, [0.25, 0.75]).items()}
+    return {c: Fences(*map(float, found[c])) if c in found else Fences(None, None) for c in sensors}
 
 
 def clip_outliers(df: DataFrame, kept: Sequence[str], config: FleetConfig = DEFAULT_CONFIG,
-                  fences: dict[str, Fences] | None = None) -> DataFrame:
+                  fences: dict[str, Fences] | None = None, also: Sequence[str] = ()) -> DataFrame:
     """Clamp each kept informative sensor to ``[Q1 - k*IQR, Q3 + k*IQR]``.
 
     An informative sensor that was dropped comes back as a column of nulls; the
-    flat sensors are left out.  Nulls stay null.
+    flat sensors are left out.  Nulls stay null.  Other columns named in ``also`` pass.
     """
     if fences is None:
         fences = quartiles(df, kept, config.approx_quantiles, config.quantile_accuracy)
@@ -250,7 +268,7 @@ def clip_outliers(df: DataFrame, kept: Sequence[str], config: FleetConfig = DEFA
         else:
             out.append(F.when(x < F.lit(lo), F.lit(lo)).when(x > F.lit(hi), F.lit(hi))
                        .otherwise(x).alias(c))
-    return df.select(*KEY_COLUMNS, *SETTING_COLUMNS, *out)
+    return df.select(*also, *KEY_COLUMNS, *SETTING_COLUMNS, *out)
 
 
 def outlier_counts(df: DataFrame, kept: Sequence[str], config: FleetConfig = DEFAULT_CONFIG,

@@ -13,6 +13,7 @@ from fleetlife.operators import measures, reports, views
 from fleetlife.operators.labels import min_max, normalized
 from fleetlife.operators.pipeline import engine_summary, with_engine_summary
 from fleetlife.plans.joins import keep_engines
+from fleetlife.plans.quantiles import exact_quantiles
 
 
 def fleet_health_over_life(readings: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -78,15 +79,15 @@ def sensor_heatmap(readings: DataFrame, config: FleetConfig = DEFAULT_CONFIG) ->
 def sensor_boxplot(readings: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per health stage and informative sensor: count, extremes and interpolated
     quartiles of the non-null values."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("sensor"), F.col(c).cast("double").alias("value"))
-                      for c in config.informative])
-    long = readings.select("health_stage", F.inline(pairs)).filter(F.col("value").isNotNull())
-    q = F.percentile("value", [0.25, 0.5, 0.75])
-    return (long.groupBy("health_stage", "sensor")
-            .agg(F.count(F.lit(1)).cast("long").alias("n"), F.min("value").alias("min_val"),
-                 q.alias("_q"), F.max("value").alias("max_val"))
-            .select("health_stage", "sensor", "n", "min_val", F.col("_q")[0].alias("q1"),
-                    F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max_val"))
+    kind = readings.schema["health_stage"].dataType.simpleString()
+    found = exact_quantiles(readings, config.informative, [0.0, 0.25, 0.5, 0.75, 1.0], by="health_stage")
+    quantiles = readings.sparkSession.createDataFrame(
+        [(*key, *values) for key, values in found.items()],
+        f"_stage {kind}, _sensor string, min_val double, q1 double, median double, q3 double, max_val double")
+    counts = readings.groupBy("health_stage").agg(*[F.count(c).alias(c) for c in config.informative])
+    long = counts.unpivot(["health_stage"], list(config.informative), "sensor", "n")
+    return (long.join(quantiles, F.col("health_stage").eqNullSafe(F.col("_stage")) & (F.col("sensor") == F.col("_sensor")))
+            .select("health_stage", "sensor", "n", "min_val", "q1", "median", "q3", "max_val"))
 
 
 def maintenance_urgency(queue: DataFrame) -> DataFrame:

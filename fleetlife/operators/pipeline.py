@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,63 @@ from pyspark.sql import functions as F
 from fleetlife.config import ALL_SENSORS, DEFAULT_CONFIG, FACT_COLUMNS, FleetConfig
 from fleetlife.operators import cleaning, labels
 from fleetlife.operators.features import rolling_sensor_features
+from fleetlife.plans.quantiles import exact_quantiles
 from fleetlife.schemas import MASTER_COLUMNS, TREND_COLUMNS
-from fleetlife.session import cut_lineage
+
+
+@dataclass(frozen=True)
+class FleetStatistics:
+    """What the cleaning of any readings takes from the training log.
+
+    Learnt once by :func:`learn_statistics`; :meth:`score` then puts any readings with the same
+    columns on the training fleet's scale.
+    """
+
+    kept: list[str]
+    medians: dict[str, float | None]
+    fences: dict[str, cleaning.Fences]
+    sensor_ranges: dict[str, tuple]
+    regime_ranges: dict[str, tuple]
+    selection: DataFrame
+    config: FleetConfig
+
+    def clip(self, df: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+        """Sensors clamped to the fences; dropped ones become null.  Columns in ``also`` pass."""
+        return cleaning.clip_outliers(df, self.kept, self.config, fences=self.fences, also=also)
+
+    def score(self, clipped: DataFrame) -> DataFrame:
+        """Add ``health_index``, outside 0 to 1 beyond the training fleet's range, and ``op_regime``."""
+        return clipped.withColumns({
+            "health_index": labels.health_index_column(self.kept, self.sensor_ranges, self.config),
+            "op_regime": labels.operational_regime_column(self.regime_ranges)})
+
+
+def learn_statistics(imputed: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> FleetStatistics:
+    """Medians, kept sensors, fences and ranges of the imputed training log.
+
+    Filling gaps with a sensor's median leaves the median as it was.
+    """
+    # One pass gives the variation profile, the sensors' range and the settings'
+    # range.  Clipping is monotone, so a clipped sensor's range is its raw range
+    # clipped to the fences.
+    settings = ("op_setting_1", "op_setting_2")
+    stats = cleaning.column_stats(imputed, ALL_SENSORS, settings)
+    profile = imputed.sparkSession.createDataFrame(
+        cleaning.profile_from_stats(stats, ALL_SENSORS, config),
+        "sensor string, mean double, std double, cv double, low_variation boolean")
+    selection = cleaning.select_sensors(profile, config)
+    kept = cleaning.kept_informative(selection, config)
+    if config.approx_quantiles:
+        row = imputed.agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], config.quantile_accuracy).alias(c) for c in kept]).first()
+        found = {c: row[c] or [None] * 3 for c in kept}
+    else:
+        exact = exact_quantiles(imputed, kept, [0.25, 0.5, 0.75])
+        found = {c: exact.get((None, c), [None] * 3) for c in kept}
+    fences = {c: cleaning.Fences(q[0], q[2]) for c, q in found.items()}
+    return FleetStatistics(
+        kept, {c: q[1] for c, q in found.items()}, fences,
+        {c: _clipped_range(stats, c, fences[c], config) for c in kept},
+        {c: (stats[f"min_{c}"], stats[f"max_{c}"]) for c in settings}, selection, config)
 
 
 @dataclass
@@ -20,17 +76,15 @@ class MasterRun:
 
     master: DataFrame
     rolling: DataFrame
-    rejected: DataFrame
-    selection: DataFrame
-    outliers: DataFrame
-    kept: list[str]
-
-    def drop_counts(self) -> DataFrame:
-        return self.rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    validated: cleaning.ValidatedLog
+    imputed: cleaning.ImputedLog
+    statistics: FleetStatistics
 
-    def values_clipped(self) -> int:
-        total = self.outliers.agg(F.sum("outliers")).first()[0]
-        return int(total or 0)
+    @property
+    def outliers(self) -> DataFrame:
+        """Per kept sensor, the fences and how many values were clipped to them."""
+        return cleaning.outlier_counts(self.imputed.readings, self.statistics.kept, self.statistics.config,
+                                       fences=self.statistics.fences)
 
 
 def build_master(raw: DataFrame, config: FleetConfig = DEFAULT_CONFIG,
@@ -41,30 +95,40 @@ def build_master(raw: DataFrame, config: FleetConfig = DEFAULT_CONFIG,
     imputed frames are each read by several passes, so their lineage is cut in the
     shared checkpoint folder (when ``checkpoint``).
     """
-    validated = cleaning.validate_readings(raw)
-    readings = cut_lineage(validated.readings) if checkpoint else validated.readings
-    imputed = cleaning.impute_sensors(readings, config=config, checkpoint=checkpoint)
-    # One pass gives the variation profile, the sensors' range and the settings'
-    # range.  Clipping is monotone, so a clipped sensor's range is its raw range
-    # clipped to the fences.
-    stats = cleaning.column_stats(imputed, ALL_SENSORS, ("op_setting_1", "op_setting_2"))
-    profile = raw.sparkSession.createDataFrame(
-        cleaning.profile_from_stats(stats, ALL_SENSORS, config),
-        "sensor string, mean double, std double, cv double, low_variation boolean")
-    selection = cleaning.select_sensors(profile, config)
-    kept = cleaning.kept_informative(selection, config)
-    fences = cleaning.quartiles(imputed, kept, config.approx_quantiles, config.quantile_accuracy)
-    clipped = cleaning.clip_outliers(imputed, kept, config, fences=fences)
-    outliers = cleaning.outlier_counts(imputed, kept, config, fences=fences)
-    bounds = {c: _clipped_range(stats, c, fences[c], config) for c in kept}
-    regime_bounds = {c: (stats[f"min_{c}"], stats[f"max_{c}"]) for c in ("op_setting_1", "op_setting_2")}
-    scored = clipped.withColumns({
-        "health_index": labels.health_index_column(kept, bounds, config),
-        "op_regime": labels.operational_regime_column(regime_bounds),
-    })
-    master = labels.label_rul(scored, config).select(*MASTER_COLUMNS)
-    rolling = rolling_sensor_features(clipped, config)
-    return MasterRun(master, rolling, validated.rejected, selection, outliers, kept)
+    validated = cleaning.validate_readings(raw, checkpoint)
+    imputed = cleaning.fill_gaps(validated.readings, config=config, checkpoint=checkpoint)
+    statistics = learn_statistics(imputed.readings, config)
+    clipped = statistics.clip(imputed.readings)
+    master = labels.label_rul(statistics.score(clipped), config).select(*MASTER_COLUMNS)
+    return MasterRun(master, rolling_sensor_features(clipped, config), validated, imputed, statistics)
+
+
+REPORTED_REASONS = {"null_engine_id": "null_engine_id", "null_cycle": "null_cycle",
+                    "non_positive_cycle": "cycle_not_positive", "exact_repeat": "exact_repeat",
+                    "conflicting_resend": "conflicting_key"}
+
+
+def cleaning_report(run: MasterRun) -> DataFrame:
+    """What a cleaning run did to the training log: ``step``, ``item``, ``affected``.
+
+    ``validate`` has the rows read, kept and dropped by reason; ``fill_from_engine`` and
+    ``fill_from_median`` the gaps filled for each sensor; ``drop_sensor`` the rows that lost a
+    dropped sensor; ``clip`` the values moved to a fence.  The rows are few, and all counts come
+    from tables that the run has written.
+    """
+    dropped = {r.reason: r.rows for r in run.validated.drop_counts().collect()}
+    readings = run.validated.readings
+    gaps = readings.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in ALL_SENSORS]).first()
+    kept, left = gaps["rows"], run.imputed.left
+    # A sensor without any value has no median either.
+    still = run.imputed.readings.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in ALL_SENSORS]).first()
+    rows = [("validate", "rows_read", kept + sum(dropped.values())), ("validate", "rows_kept", kept)]
+    rows += [("validate", item, dropped.get(reason, 0)) for reason, item in REPORTED_REASONS.items()]
+    rows += [("fill_from_engine", c, gaps[c] - left[c]) for c in ALL_SENSORS]
+    rows += [("fill_from_median", c, left[c] - still[c]) for c in ALL_SENSORS]
+    rows += [("drop_sensor", r.sensor, kept) for r in run.statistics.selection.where("dropped").collect()]
+    rows += [("clip", r.sensor, r.outliers) for r in run.outliers.collect()]
+    return readings.sparkSession.createDataFrame(rows, "step string, item string, affected long")
 
 
 def _clipped_range(stats: dict, c: str, fences, config: FleetConfig):

@@ -70,30 +70,31 @@ def attach_engine_stats(df: DataFrame, stats: Mapping[str, tuple[str, str]],
     return d.join(per_seg, [*keys, SEG]).drop(SEG)
 
 
-def fill_forward_backward(df: DataFrame, cols: Sequence[str], key: str = "engine_id",
+def fill_forward_backward(df: DataFrame, cols: Sequence[str], key: str | Sequence[str] = "engine_id",
                           cycle: str = "cycle", size: int = 65536) -> DataFrame:
     """Fill nulls of ``cols`` per engine: nearest earlier value, else nearest later.
 
     Rows are taken in cycle order; keys must be unique per (key, cycle) for the
     result to be well defined.  A column with no value for an engine stays null.
     """
+    keys = _keys(key)
     d = df.withColumn(SEG, segment_of(cycle, size))
     seg_aggs = []
     for c in cols:
         has = F.when(F.col(c).isNotNull(), F.col(cycle))
         seg_aggs.append(F.max_by(F.col(c), has).alias(f"_last_{c}"))
         seg_aggs.append(F.min_by(F.col(c), has).alias(f"_first_{c}"))
-    segs = d.groupBy(key, SEG).agg(*seg_aggs)
-    ordered = Window.partitionBy(key).orderBy(SEG)
+    segs = d.groupBy(*keys, SEG).agg(*seg_aggs)
+    ordered = Window.partitionBy(*keys).orderBy(SEG)
     before = ordered.rowsBetween(_UNBOUNDED, -1)
     everything = ordered.rowsBetween(_UNBOUNDED, _UNBOUNDED_AFTER)
     carry = segs.select(
-        key, SEG,
+        *keys, SEG,
         *[F.last(f"_last_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols],
         *[F.first(f"_first_{c}", ignorenulls=True).over(everything).alias(f"_head_{c}") for c in cols],
     )
-    d = d.join(carry, [key, SEG])
-    running = Window.partitionBy(key, SEG).orderBy(cycle).rowsBetween(_UNBOUNDED, 0)
+    d = d.join(carry, [*keys, SEG])
+    running = Window.partitionBy(*keys, SEG).orderBy(cycle).rowsBetween(_UNBOUNDED, 0)
     filled = {
         c: F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(running),
                       F.col(f"_carry_{c}"), F.col(f"_head_{c}"))

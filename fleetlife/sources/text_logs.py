@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fleetlife.config import RAW_COLUMNS
 from fleetlife.plans.segments import POS, with_halo
 
+# Why a line without any field is left out.
+BLANK = "blank"
 # A decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -53,26 +55,27 @@ def split_fields(line: Column) -> Column:
 
 @dataclass
 class IngestedLogs:
+    """``tagged`` has every line with the reason it is set aside for, if any; readings and
+    quarantine are drawn from it."""
+
     readings: DataFrame
     quarantine: DataFrame
     tagged: DataFrame
 
     def write(self, out_dir: str) -> None:
-        """Write kept readings and quarantined lines in one pass over the parse,
-        as ``status=kept`` and ``status=quarantined`` under ``out_dir``."""
-        status = F.when(F.col("reason").isNull(), "kept").otherwise("quarantined")
+        """Write all lines in one pass over the parse, as ``status=kept``,
+        ``status=quarantined`` and ``status=blank`` under ``out_dir``."""
+        status = (F.when(F.col("reason").isNull(), "kept").when(F.col("reason") == BLANK, "blank")
+                  .otherwise("quarantined"))
         self.tagged.withColumn("status", status).write.partitionBy("status").parquet(out_dir)
 
 
-def line_counts(lines: DataFrame, stored: DataFrame, prefix: str = "test_") -> DataFrame:
-    """Lines of the test split read, blank, kept and quarantined, from the written rows and
+def line_counts(stored: DataFrame) -> DataFrame:
+    """Lines of the test split read, blank, kept and quarantined, from the written lines and
     their ``status``; the last three add up to the first."""
-    own = lines.where(F.col("file_name").startswith(prefix))
-    read = own.select(F.inline(F.array(
-        F.struct(F.lit("read").alias("what"), F.lit(True).alias("counts")),
-        F.struct(F.lit("blank").alias("what"), (F.coalesce(trimmed(F.col("line")), F.lit("")) == "").alias("counts")))))
-    written = stored.select(F.col("status").alias("what"), F.lit(True).alias("counts"))
-    return read.unionAll(written).groupBy("what").agg(F.count_if("counts").alias("lines"))
+    found = stored.groupBy("status").agg(F.count(F.lit(1)).alias("lines"))
+    counts = found.select(F.col("status").alias("what"), "lines")
+    return counts.unionAll(counts.agg(F.lit("read"), F.coalesce(F.sum("lines"), F.lit(0))))
 
 
 def parse_test_logs(lines: DataFrame, prefix: str = "test_") -> IngestedLogs:
@@ -81,17 +84,18 @@ def parse_test_logs(lines: DataFrame, prefix: str = "test_") -> IngestedLogs:
     Blank lines yield nothing.  Lines without a usable engine or a positive cycle
     go to the quarantine with the reason.  Engine numbers are local to each file.
     """
-    src = lines.filter(F.col("file_name").startswith(prefix))
-    values = (src.filter(F.length(trimmed(F.col("line"))) > 0)
+    values = (lines.filter(F.col("file_name").startswith(prefix))
               .select("file_name", F.col("line_no").cast("long").alias("line_no"), "line",
                       parsed_numbers(F.col("line")).alias("_v")))
     parsed = values.select("file_name", "line_no", "line", *parse_fields(F.col("_v")))
-    reason = (F.when(F.col("engine_id").isNull(), "no_engine_id")
+    reason = (F.when(F.coalesce(trimmed(F.col("line")), F.lit("")) == "", BLANK)
+              .when(F.col("engine_id").isNull(), "no_engine_id")
               .when(F.col("cycle").isNull(), "no_cycle")
               .when(F.col("cycle") <= 0, "non_positive_cycle"))
     tagged = parsed.withColumn("reason", reason)
     readings = tagged.filter(F.col("reason").isNull()).select("file_name", "line_no", *RAW_COLUMNS)
-    quarantine = tagged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    quarantine = (tagged.filter(F.col("reason").isNotNull() & (F.col("reason") != BLANK))
+                  .select("file_name", "line_no", "line", "reason"))
     return IngestedLogs(readings, quarantine, tagged)
 
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from fleetlife import jobs
+from fleetlife.operators.cleaning import validate_readings
 
 READING_WINDOW_JOBS = ["validate_readings", "label_rul", "rolling_sensor_features",
                        "degradation_rate", "check_rul_monotonic", "check_cycle_gaps", "read_rul_labels"]
@@ -21,7 +22,11 @@ def plan_of(df) -> str:
 
 @pytest.mark.parametrize("name", READING_WINDOW_JOBS)
 def test_no_python_udf_and_every_window_is_keyed(spark, small_dir, name):
-    plan = plan_of(getattr(jobs, name)(spark, small_dir))
+    if name == "validate_readings":  # the job returns what it has written
+        df = validate_readings(spark.read.parquet(f"{small_dir}/engine_readings.parquet")).readings
+    else:
+        df = getattr(jobs, name)(spark, small_dir)
+    plan = plan_of(df)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
     assert windows
