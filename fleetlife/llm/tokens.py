@@ -9,6 +9,8 @@ import numpy as np
 
 # The cache is emptied when it holds this many words (about 50 MB); common ones soon return.
 CACHE_WORDS = 250_000
+# What the tokenizer returns takes about a thousand bytes a word, until the ids are taken from it.
+ENCODED_AT_ONCE = 10_000
 
 
 class WordEncoder:
@@ -41,7 +43,9 @@ class WordEncoder:
         if len(self.cache) > CACHE_WORDS:
             self.cache.clear()
         missing = list({w for words in split for w in words} - self.cache.keys())
-        self.cache.update(zip(missing, self._encode(missing)))
+        for at in range(0, len(missing), ENCODED_AT_ONCE):
+            part = missing[at:at + ENCODED_AT_ONCE]
+            self.cache.update(zip(part, self._encode(part)))
         return [b"".join(map(self.cache.__getitem__, words)) for words in split]
 
 
