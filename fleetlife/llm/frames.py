@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -35,6 +36,21 @@ def pieces(batch: pa.RecordBatch, column: int, limit: int = PIECE_BYTES) -> Iter
         yield batch.slice(start)
 
 
+def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run``, giving freed memory back to the system at the end of each task.
+
+    Python workers live on from task to task.  What the C library keeps of large arrays would
+    add up beside the memory of the JVM.
+    """
+    def released(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+        if trim:
+            trim(0)
+    return released
+
+
 def add_columns(df: DataFrame, text_col: str, fields: Sequence[StructField],
                 compute: Callable[[], Callable[..., Sequence[Sequence]]],
                 also: Sequence[str] = (), piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -62,4 +78,4 @@ def add_columns(df: DataFrame, text_col: str, fields: Sequence[StructField],
                     [*piece.columns[first:], *[pa.array(v, t) for v, t in zip(values, types)]],
                     [f.name for f in schema.fields])
 
-    return raw.mapInArrow(run, schema)
+    return raw.mapInArrow(releasing(run), schema)

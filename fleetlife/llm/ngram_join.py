@@ -28,13 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetlife.llm.components import connected_components
-from fleetlife.llm.frames import add_columns, pieces
+from fleetlife.llm.frames import add_columns, pieces, releasing
 from fleetlife.llm.shingles import mix, shingle_sets
 from fleetlife.session import cut_lineage
 
 # Step 2 looks at this many eighths of the order.
 FIRST_EIGHTHS = 3
 FRAGMENT_GRAMS = 1_000_000
+# Hashing takes about thirty times the bytes of its texts.
+PIECE_BYTES = 2 << 20
 MINIMA = 6
 PARTS = 4
 # N-grams that one task meets this often count as frequent.  At most FREQUENT of them are
@@ -70,7 +72,7 @@ def _deal(size: int, fragments: int):
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, 0):
+            for piece in pieces(batch, 0, PIECE_BYTES):
                 sets = {set_id(s): in_first(s) for s in shingle_sets(piece.column(0).to_pylist(), size) if len(s)}
                 if not sets:
                     continue
@@ -217,14 +219,14 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     fields = [StructField(n, LongType()) for n in ("set", "n", "n_first")]
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = cut_lineage(add_columns(slim.withColumn("row", F.xxhash64("text")), "text", fields, _describe(size))
-                            .drop("text"))
+    described = cut_lineage(add_columns(slim.withColumn("row", F.xxhash64("text")), "text", fields, _describe(size),
+                                        piece_bytes=PIECE_BYTES).drop("text"))
     sets = described.where("set is not null").groupBy("set").agg(
         F.min(F.struct("id", "row")).alias("first"), F.max("n").alias("n"), F.max("n_first").alias("n_first"))
 
     grams = described.agg(F.sum("n_first")).first()[0] or 0
     dealt = docs.select(F.col(text_col).cast("binary")).mapInArrow(
-        _deal(size, 1 + grams // FRAGMENT_GRAMS),
+        releasing(_deal(size, 1 + grams // FRAGMENT_GRAMS)),
         "fragment long, sets binary, counts binary, grams binary, told binary, known binary")
     shared = (dealt.groupBy("fragment").applyInArrow(_count_shared, "set long, shared long")
               .groupBy("set").agg(F.sum("shared").alias("shared")))
@@ -234,7 +236,8 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = (slim.withColumn("row", F.xxhash64("text")).join(open_sets, ["id", "row"])
              .dropDuplicates(["id", "row"]).select("text"))
     kinds = "set long, n long, parts array<array<long>>, minima array<long>"
-    cut = cut_lineage(add_columns(texts, "text", StructType.fromDDL(kinds).fields, _fragments(size)).drop("text"))
+    cut = cut_lineage(add_columns(texts, "text", StructType.fromDDL(kinds).fields, _fragments(size),
+                                  piece_bytes=PIECE_BYTES).drop("text"))
 
     links = join_near_copies(cut, percent)
     joined = connected_components(links)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from fleetlife.llm.frames import pieces
+from fleetlife.llm.frames import pieces, releasing
 from fleetlife.llm.tokens import shared_encoder
 
 TIERS = (256, 512, 1024, 2048)
@@ -150,4 +150,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "
         if found := list(rows(packer.finish())):
             yield batch_of(found)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(releasing(run), schema)

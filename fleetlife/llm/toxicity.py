@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from fleetlife.llm.frames import add_columns, pieces
+from fleetlife.llm.frames import add_columns, pieces, releasing
 from fleetlife.llm.language import letters
 
 LENGTHS = (5, 6, 7)
@@ -98,7 +98,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         return ToxicityModel(np.zeros(size, np.float32), 30.0 if sizes.get(True) else -30.0)
 
     counted = (texts.join(marks, "_id").select("text", "toxic")
-               .mapInArrow(_count, "bucket long, toxic long, other long")
+               .mapInArrow(releasing(_count), "bucket long, toxic long, other long")
                .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
                .where(F.col("toxic") + F.col("other") >= min_texts).toPandas())
     ratio = (np.log((counted.toxic + 1) / (sizes[True] + 2)) - np.log((counted.other + 1) / (sizes[False] + 2)))
@@ -117,7 +117,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     chosen = F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < int(min(1.0, sample / total) * (1 << 30))
     rows = (texts.where(chosen).join(marks.where(chosen), "_id").select("text", "toxic")
-            .mapInArrow(features, "toxic boolean, buckets binary").toPandas())
+            .mapInArrow(releasing(features), "toxic boolean, buckets binary").toPandas())
     return _fit(ratios, [np.frombuffer(b, "<i4") for b in rows.buckets],
                 rows.toxic.to_numpy(float), toxic_weight)
 
