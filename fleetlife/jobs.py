@@ -10,7 +10,6 @@ folder in the shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,15 +125,17 @@ def detect_critical_rul_first(spark: SparkSession, d: str) -> DataFrame:
 def populate_anomaly_log(spark: SparkSession, d: str, run_id: str | None = None) -> DataFrame:
     """Detect this run's events and append them to the lasting anomaly log.
 
-    The log starts with the given history.  Each run has a ``run_id`` of its own; a run that
-    was stopped is repeated under its old one and replaces only its own events.
+    The log starts with the given history.  The store's journal tells which runs have finished:
+    a job that was stopped and is started again goes on under its old ``run_id`` and replaces only
+    its own events.
     """
     target = lasting_dir(spark, "anomaly_store", d)
-    run_id = run_id or f"run-{uuid.uuid4().hex}"
     store.ensure_anomaly_log(spark, target, _log(spark, d))
+    run_id = run_id or store.begin_run(spark, target)
     others = store.read_anomaly_log(spark, target, keep_run=True).where(F.col("run_id") != run_id)
     fresh = anomalies.new_events(_staged(spark, d), _log(spark, d), CFG)
     store.append_anomalies(anomalies.assign_ids(fresh, others), target, run_id)
+    store.finish_run(spark, target, run_id)
     return (store.read_anomaly_log(spark, target, keep_run=True).where(F.col("run_id") == run_id).select(
         "anomaly_id", "engine_id", "cycle", "anomaly_type", "severity", "detail", "detected_at"))
 
@@ -521,8 +522,12 @@ def engines_nearing_failure(spark: SparkSession, d: str) -> DataFrame:
 
 
 def refresh_dashboard_model(spark: SparkSession, d: str) -> DataFrame:
-    """Every visual of the four report pages, for the whole fleet and for one regime."""
-    return dashboard.refresh_dashboard_model(_staged(spark, d), _log(spark, d), config=CFG)
+    """Every visual of the four report pages, for the whole fleet and for one regime.
+
+    The rows of each visual and all measures are written beside it.
+    """
+    return dashboard.refresh_dashboard_model(_staged(spark, d), _log(spark, d), config=CFG,
+                                             out_dir=lasting_dir(spark, "dashboard", d))
 
 
 def measures_by_grouping(spark: SparkSession, d: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +17,7 @@ from fleetlife.operators.labels import min_max, normalized
 from fleetlife.operators.pipeline import engine_summary, with_engine_summary
 from fleetlife.plans.joins import keep_engines
 from fleetlife.plans.quantiles import exact_quantiles
+from fleetlife.session import cut_lineage
 
 
 def fleet_health_over_life(readings: DataFrame, config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -119,12 +123,13 @@ def engines_nearing_failure(readings: DataFrame, summary: DataFrame, threshold:
 
 
 def dashboard_visuals(readings: DataFrame, log: DataFrame, config: FleetConfig = DEFAULT_CONFIG,
-                      ) -> dict[tuple[str, str], DataFrame]:
+                      summary: DataFrame | None = None) -> dict[tuple[str, str], DataFrame]:
     """The rows behind every visual, by page and name; cards are single numbers.
 
-    The deep-dive page shows the smallest engine id of the readings.
+    ``summary`` is the engine dimension, that of ``readings`` by default.  The deep-dive page
+    shows the smallest engine id of the readings.
     """
-    summary = engine_summary(readings)
+    summary = engine_summary(readings) if summary is None else summary
     sel = measures.select_fleet(readings, summary, config=config)
     engine = readings.agg(F.min("engine_id")).first()[0]
     one = measures.select_fleet(readings.where(F.col("engine_id") == F.lit(engine)), summary, config=config)
@@ -157,22 +162,53 @@ CARDS = {("Fleet Overview", v) for v in ("total_engines", "critical_engines", "f
     ("Engine Deep Dive", v) for v in ("avg_rul", "cycles_to_critical")}
 
 
-def refresh_dashboard_model(readings: DataFrame, log: DataFrame, slicers: dict[str, str | None] | None = None,
-                            config: FleetConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Evaluate every visual of the four pages under each slicer state.
+@dataclass(frozen=True)
+class Slicers:
+    """What a report page is narrowed to: allowed values by column.
 
-    ``slicers`` names the states: None keeps all rows, a regime keeps the readings and logged
-    events of engines with that primary regime.  Returns ``(slicer, page, visual, row_count,
-    value)``: cards have their number as value, other visuals the number of their rows.
+    ``engines`` has columns of the engine summary and keeps the readings and logged events of
+    the engines that match; ``readings`` narrows only the readings.
+    """
+
+    engines: Mapping[str, Sequence] = field(default_factory=dict)
+    readings: Mapping[str, Sequence] = field(default_factory=dict)
+
+
+def _one_of(df: DataFrame, allowed: Mapping[str, Sequence]) -> DataFrame:
+    for column, values in allowed.items():
+        df = df.where(F.col(column).isin(list(values)))
+    return df
+
+
+def refresh_dashboard_model(readings: DataFrame, log: DataFrame, slicers: dict[str, Slicers | str | None] | None = None,
+                            config: FleetConfig = DEFAULT_CONFIG, out_dir: str | None = None) -> DataFrame:
+    """Evaluate every visual of the four pages, and all measures, under each slicer state.
+
+    ``slicers`` names the states: None keeps all rows, a regime stands for the engines with that
+    primary regime.  Returns ``(slicer, page, visual, row_count, value)``: cards have their number
+    as value, other visuals the number of their rows.
+
+    With ``out_dir``, the rows of each visual are written to ``{slicer}/{page}/{visual}`` there and
+    all measures of the fleet and of each engine to ``{slicer}/measures``.  Each state's readings
+    are written once and then read by all its visuals.
     """
     slicers = {"none": None, "mid_lo": "mid_lo"} if slicers is None else slicers
     results = []
-    for name, regime in slicers.items():
-        own, events = readings, log
-        if regime is not None:
-            engines = engine_summary(readings).where(F.col("primary_regime") == regime)
-            own, events = keep_engines(readings, engines), keep_engines(log, engines)
-        for (page, visual), rows in dashboard_visuals(own, events, config).items():
+    for name, chosen in slicers.items():
+        if isinstance(chosen, str):
+            chosen = Slicers({"primary_regime": [chosen]})
+        own, events, summary = readings, log, engine_summary(readings)
+        if chosen and chosen.engines:
+            summary = cut_lineage(_one_of(summary, chosen.engines))
+            own, events = keep_engines(readings, summary), keep_engines(log, summary)
+        if chosen:
+            own = cut_lineage(_one_of(own, chosen.readings))
+        if out_dir:
+            _written(measures.measures_by_grouping(measures.select_fleet(own, summary, config=config), (None, "engine_id")),
+                     os.path.join(out_dir, name, "measures"))
+        for (page, visual), rows in dashboard_visuals(own, events, config, summary).items():
+            if out_dir:
+                rows = _written(rows, os.path.join(out_dir, name, page.replace(" ", "_").lower(), visual))
             if (page, visual) in CARDS:
                 count, value = F.lit(1).cast("long"), F.max(F.col(rows.columns[0]).cast("double"))
             else:
@@ -183,6 +219,10 @@ def refresh_dashboard_model(readings: DataFrame, log: DataFrame, slicers: dict[s
     return reduce(DataFrame.unionByName, results)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
 # Reference SQL (DuckDB) of the dashboard datasets over the staged readings.
 FLEET_HEALTH_OVER_LIFE_SQL = """

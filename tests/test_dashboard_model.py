@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlife import jobs
 from fleetlife.operators import measures, views
-from fleetlife.operators.dashboard import refresh_dashboard_model
+from fleetlife.operators.dashboard import Slicers, refresh_dashboard_model
 from fleetlife.operators.pipeline import engine_summary
 from fleetlife.plans.joins import keep_engines
 from fleetlife.schemas import FACT_SCHEMA
@@ -71,6 +71,19 @@ def test_refresh_covers_four_pages_in_each_state(spark, fleet, small_dir):
     assert got["empty", "Maintenance Scheduling", "maintenance_queue"] == (0, None)
 
 
+def test_refresh_takes_any_slicers_and_delivers_rows(spark, fleet, small_dir, scratch):
+    log = spark.read.parquet(f"{small_dir}/anomaly_history.parquet")
+    state = Slicers(engines={"engine_id": [2]}, readings={"health_stage": ["Severe"]})
+    rows = refresh_dashboard_model(fleet, log, {"severe": state}, out_dir=scratch).collect()
+    got = {(r.page, r.visual): (r.row_count, r.value) for r in rows}
+    assert got["Fleet Overview", "total_engines"] == (1, 1)
+    assert got["Engine Deep Dive", "engine_health_trend"] == (2, None)  # cycles 11 and 12
+    trend = spark.read.parquet(f"{scratch}/severe/engine_deep_dive/engine_health_trend")
+    assert sorted(r.cycle for r in trend.collect()) == [11, 12]
+    found = spark.read.parquet(f"{scratch}/severe/measures").where("grouping = 'fleet'").first()
+    assert found.total_engines == 1 and {m.__name__ for m in measures.MEASURES} <= set(found.asDict())
+
+
 def test_views_answer_sql(spark, fleet, small_dir):
     log = spark.read.parquet(f"{small_dir}/anomaly_history.parquet")
     found = views.register_views(fleet, engine_summary(fleet), log)
@@ -88,6 +101,20 @@ def test_runs_of_the_anomaly_log_add_up(spark, small_dir):
     assert log.select("anomaly_id").distinct().count() == log.count()
 
 
+def test_a_stopped_run_is_taken_up_again(spark, odd_dir, monkeypatch):
+    log = lambda: spark.read.parquet(os.path.join(lasting_dir(spark, "anomaly_store", odd_dir), "anomaly_log"))
+    events = jobs.populate_anomaly_log(spark, odd_dir).count()
+    before = log().count()
+    with monkeypatch.context() as stop:
+        stop.setattr(jobs.store, "finish_run", lambda *_: 1 / 0)  # stopped right after its write
+        with pytest.raises(ZeroDivisionError):
+            jobs.populate_anomaly_log(spark, odd_dir)
+    assert jobs.populate_anomaly_log(spark, odd_dir).count() == events
+    assert log().count() == before + events
+    jobs.populate_anomaly_log(spark, odd_dir)
+    assert log().count() == before + 2 * events
+
+
 def test_validation_accounts_for_set_aside_rows(spark, small_dir):
     jobs.validate_readings(spark, small_dir)
     out = lasting_dir(spark, "validation", small_dir)
