@@ -1,7 +1,7 @@
 """fleetlife: predictive-maintenance analytics for fleets of sensor-equipped engines.
 
-Every operator is a plain ``DataFrame -> DataFrame`` function built from Spark
-built-ins, so Catalyst plans, prunes and pushes filters down as usual.  Work that
+Every operator is a plain ``DataFrame -> DataFrame`` function, built from Spark
+built-ins where they suffice; rolling features run NumPy over Arrow batches.  Work that
 must follow an engine's cycle order is split into bounded cycle segments (see
 :mod:`fleetlife.plans.segments`), so one very long-lived engine never lands in a
 single task.

@@ -59,8 +59,8 @@ class FleetConfig:
     # Cycles per segment for per-engine ordered work.  Bounds the rows one task
     # handles for any single engine, however long it runs.
     segment_cycles: int = 65536
-    # Global medians and quartiles: exact (interpolated, one count per distinct
-    # value) or approximate with rank error below n / quantile_accuracy.
+    # Global medians and quartiles: exact (interpolated, in a few passes) or
+    # approximate in one, with rank error below n / quantile_accuracy.
     approx_quantiles: bool = False
     quantile_accuracy: int = 10000
     sensor_stat_columns: tuple[str, ...] = field(
