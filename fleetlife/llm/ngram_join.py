@@ -4,16 +4,19 @@ The n-grams have one global order, that of their hashes, which is cut into fragm
 Overlaps are counted fragment by fragment and summed.
 
 1. Documents with equal sets become one.
-2. The first fragments show how many of a set's n-grams any other set holds.  At most a
-   quarter of a set may be missing from a similar one, so sets with more lone n-grams
-   than that are done.
+2. The first part of the order shows how many of a set's n-grams no other set holds.  At
+   most a quarter of a set may be missing from a similar one, so sets with more lone
+   n-grams than that are done.
 3. Similar sets mostly share minimum hashes.  In each group with the same minimum every
    set is compared with one of them only.  This is done for one hash function after the
    other, each time with another partner and without the sets that are joined already, and
    it joins large groups of near copies.
 4. In any order of the n-grams, two similar sets share one among the first quarter of each.
    Here rare n-grams come first.  Sets that meet there and are not yet in one component are
-   compared as well, so no link is missed.
+   compared as well, so no link is missed.  At the first n-gram that two sets share, all
+   before it are missing from the other set.  Where that leaves too few, the pair is left out:
+   heavily edited copies are done without being compared with all members of a large group.
+   So is a pair whose sets' parities differ in more places than similar sets do in n-grams.
 """
 
 from __future__ import annotations
@@ -34,11 +37,12 @@ from fleetlife.session import cut_lineage
 
 # Step 2 looks at this many eighths of the order.
 FIRST_EIGHTHS = 3
-FRAGMENT_GRAMS = 1_000_000
 # Hashing takes about thirty times the bytes of its texts.
 PIECE_BYTES = 2 << 20
 MINIMA = 6
 PARTS = 4
+# A set's n-grams fall into 64 places for each of these; a bit tells if their number is odd.
+PARITIES = [f"parity{k}" for k in range(4)]
 # N-grams that one task meets this often count as frequent.  At most FREQUENT of them are
 # sorted behind the others; the result is the same with any list.
 OFTEN = 4
@@ -60,61 +64,31 @@ def in_first(grams: np.ndarray) -> np.ndarray:
 def _describe(size: int):
     def describe(texts: list[bytes | None]) -> list[list]:
         sets = shingle_sets(texts, size)
-        return [[set_id(s) for s in sets], [len(s) for s in sets], [len(in_first(s)) for s in sets]]
+        return [[set_id(s) for s in sets], [len(s) for s in sets]]
     return lambda: describe
 
 
-def _deal(size: int, fragments: int):
-    """Deal the first n-grams of each set to their fragments.
-
-    N-grams that several sets of one piece hold are known to be shared: the sets' counts
-    go along with a fragment, and the n-gram itself goes once, under the set 0.
-    """
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_grams(size: int):
+    """The n-grams of each distinct set of a piece that lie in the first fragments."""
+    def first_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, 0, PIECE_BYTES):
                 sets = {set_id(s): in_first(s) for s in shingle_sets(piece.column(0).to_pylist(), size) if len(s)}
-                if not sets:
-                    continue
-                ids = np.array([0, *sets], np.int64)
-                grams = np.concatenate(list(sets.values()))
-                owner = np.repeat(np.arange(1, len(ids)), [len(s) for s in sets.values()])
-                grams, at, times = np.unique(grams, return_inverse=True, return_counts=True)
-                known = np.bincount(owner[times[at] > 1], minlength=len(ids))
-                holder = np.zeros(len(grams), np.int64)
-                holder[at] = owner
-                holder[times > 1] = 0
-                part = (grams % np.uint64(fragments)).astype(np.int64)
-                order = np.lexsort((holder, part))
-                home = ids % fragments
-                cuts = np.searchsorted(part[order], np.arange(fragments + 1))
-                rows = []
-                for k in range(fragments):
-                    mine = order[cuts[k]:cuts[k + 1]]
-                    owners, counts = np.unique(holder[mine], return_counts=True)
-                    told = np.flatnonzero((home == k) & (known > 0))
-                    rows.append((k, ids[owners].tobytes(), counts.tobytes(), grams[mine].tobytes(),
-                                 ids[told].tobytes(), known[told].tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in zip(*rows)], ["fragment", "sets", "counts", "grams", "told", "known"])
-    return deal
-
-
-def _count_shared(table: pa.Table) -> pa.Table:
-    """How many n-grams of one fragment each set has in common with any other set."""
-    read = lambda name, kind=np.int64: np.concatenate(
-        [np.frombuffer(x, kind) for x in table.column(name).to_pylist()])
-    owner, grams = np.repeat(read("sets"), read("counts")), read("grams", np.uint64)
-    order = np.lexsort((owner, grams))
-    owner, grams = owner[order], grams[order]
-    # Copies of a set in several pieces count once; the set 0 stands for others each time.
-    again = (owner[1:] == owner[:-1]) & (grams[1:] == grams[:-1]) & (owner[1:] != 0)
-    first = np.concatenate([[True], ~again])[:len(owner)]
-    owner, grams = owner[first], grams[first]
-    _, at, times = np.unique(grams, return_inverse=True, return_counts=True)
-    owner = owner[(times[at] > 1) & (owner != 0)]
-    found, counts = np.unique(owner, return_counts=True)
-    return pa.table({"set": np.concatenate([found, read("told")]), "shared": np.concatenate([counts, read("known")])})
+                if sets:
+                    owners = np.repeat(np.array(list(sets), np.int64), [len(s) for s in sets.values()])
+                    grams = np.concatenate(list(sets.values())).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(grams)], ["set", "gram"])
+    return first_grams
+
+
+def lone_grams(grams: DataFrame) -> DataFrame:
+    """How many of its n-grams each ``set`` has alone: ``set``, ``lone``.
+
+    Rows are (``set``, ``gram``) and may repeat.  An n-gram's sets are merged before they are
+    sent, so a frequent one takes a row for each task; sets without lone n-grams are left out.
+    """
+    return (grams.groupBy("gram").agg(F.min("set").alias("set"), F.max("set").alias("last"))
+            .where("set = last").groupBy("set").agg(F.count("*").alias("lone")))
 
 
 def _fragments(size: int):
@@ -144,9 +118,21 @@ def _often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(counts[often])], ["gram", "n"])
 
 
+def _parities(grams: np.ndarray, rows: np.ndarray, sets: int) -> list[np.ndarray]:
+    """One column of 64 bits for each name in PARITIES.
+
+    An n-gram that only one of two sets holds changes one bit, so the bits in which two sets
+    differ are never more than the n-grams in which they do.
+    """
+    places = 64 * len(PARITIES)
+    odd = np.bincount(rows * places + (mix(grams.view(np.uint64)) % np.uint64(places)).astype(np.int64),
+                      minlength=sets * places) % 2
+    return list(np.packbits(odd.reshape(sets, places).astype(bool), axis=1).view(np.int64).T)
+
+
 def _rarest(frequent, missing: int):
     """The first n-grams of each set, rare ones first: one more than may be missing from a
-    similar set."""
+    similar set.  ``left`` counts an n-gram and all after it."""
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed, level = frequent.value
         for batch in batches:
@@ -156,10 +142,14 @@ def _rarest(frequent, missing: int):
             order = np.lexsort((grams, rank, rows))
             sizes = batch.column("n").to_numpy()
             place = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            taken = order[place <= (sizes * missing // 100)[rows]]
+            first = place <= (sizes * missing // 100)[rows]
+            taken = order[first]
+            of = rows[taken]
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c).take(pa.array(rows[taken])) for c in ("set", "n")], pa.array(grams[taken])],
-                ["set", "n", "gram"])
+                [*[batch.column(c).take(pa.array(of)) for c in ("set", "n")], pa.array(grams[taken]),
+                 pa.array((sizes[rows] - place)[first]),
+                 *[pa.array(p[of]) for p in _parities(grams, rows, len(sizes))]],
+                ["set", "n", "gram", "left", *PARITIES])
     return rarest
 
 
@@ -217,23 +207,20 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     belong together, whatever their ids; a null id is passed over when the smallest is taken.
     Sets and shingles are compared by 64-bit hashes.
     """
-    fields = [StructField(n, LongType()) for n in ("set", "n", "n_first")]
+    fields = [StructField(n, LongType()) for n in ("set", "n")]
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = cut_lineage(add_columns(slim.withColumn("row", F.xxhash64("text")), "text", fields, _describe(size),
                                         piece_bytes=PIECE_BYTES).drop("text"))
     sets = described.where("set is not null").groupBy("set").agg(
-        F.min(F.struct("id", "row")).alias("first"), F.max("n").alias("n"), F.max("n_first").alias("n_first"))
-
-    grams = described.agg(F.sum("n_first")).first()[0] or 0
-    dealt = docs.select(F.col(text_col).cast("binary")).mapInArrow(
-        releasing(_deal(size, 1 + grams // FRAGMENT_GRAMS)),
-        "fragment long, sets binary, counts binary, grams binary, told binary, known binary")
-    shared = (dealt.groupBy("fragment").applyInArrow(_count_shared, "set long, shared long")
-              .groupBy("set").agg(F.sum("shared").alias("shared")))
-    open_sets = (sets.join(shared, "set", "left")
-                 .where(F.coalesce("shared", F.lit(0)) >= F.col("n_first") - F.col("n") + _needed(F.col("n"), percent))
-                 .select("first.id", "first.row"))
-    texts = (slim.withColumn("row", F.xxhash64("text")).join(open_sets, ["id", "row"])
+        F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "row")).alias("first"), F.max("n").alias("n"))
+
+    lone = lone_grams(docs.select(F.col(text_col).cast("binary")).mapInArrow(
+        releasing(_first_grams(size)), "set long, gram long"))
+    open_sets = (sets.join(lone, "set", "left")
+                 .where(F.coalesce("lone", F.lit(0)) <= F.col("n") - _needed(F.col("n"), percent))
+                 .select(F.col("first.id").alias("open_id"), F.col("first.row").alias("open_row")))
+    texts = (slim.withColumn("row", F.xxhash64("text"))
+             .join(open_sets, F.col("id").eqNullSafe(F.col("open_id")) & (F.col("row") == F.col("open_row")))
              .dropDuplicates(["id", "row"]).select("text"))
     kinds = "set long, n long, parts array<array<long>>, minima array<long>"
     cut = cut_lineage(add_columns(texts, "text", StructType.fromDDL(kinds).fields, _fragments(size),
@@ -248,17 +235,26 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     frequent = docs.sparkSession.sparkContext.broadcast((
         np.append(often.gram.to_numpy(np.int64), np.iinfo(np.int64).max),
         np.append(np.log2(often.n.to_numpy(float)).astype(np.int8), 0)))
-    first = (cut.select("set", "n", "parts").mapInArrow(_rarest(frequent, 100 - percent), "set long, n long, gram long")
-             .join(joined.withColumnRenamed("node", "set"), "set", "left")
-             .withColumn("component", F.coalesce("component", "set")))
-    met = (first.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-           .where("low < high").select("gram"))
-    first = cut_lineage(first.join(met, "gram"))
-    other = first.select("gram", F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
-    pairs = (first.withColumnRenamed("set", "a").join(other, "gram")
-             .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("component_b"))
-                    & (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent))
-             .select("a", "b").distinct())
+    first = cut_lineage(
+        cut.select("set", "n", "parts")
+        .mapInArrow(_rarest(frequent, 100 - percent),
+                    ", ".join(f"{c} long" for c in ("set", "n", "gram", "left", *PARITIES)))
+        .join(joined.withColumnRenamed("node", "set"), "set", "left")
+        .withColumn("component", F.coalesce("component", "set")))
+    # Where an n-gram's sets are in several components, those outside its largest one look for
+    # partners.
+    met = (first.groupBy("gram", "component").agg(F.count("*").alias("sets")).groupBy("gram")
+           .agg(F.max_by("component", F.struct("sets", "component")).alias("largest"), F.count("*").alias("components"))
+           .where("components > 1").select("gram", "largest"))
+    first = first.join(met, "gram")
+    other = first.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("set", "n", "left", "component", *PARITIES)])
+    differing = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in PARITIES])
+    both = F.col("n") + F.col("n_b")
+    pairs = (first.where("component <> largest").join(other, "gram")
+             .where((F.col("component") != F.col("component_b"))
+                    & (F.least("left", "left_b") * (100 + percent) >= both * percent)
+                    & (differing * (100 + percent) <= both * (100 - percent)))
+             .select(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")).distinct())
     links = links.unionAll(similar_sets(pairs, cut, percent))
 
     groups = connected_components(links).withColumnRenamed("node", "set")

@@ -63,6 +63,27 @@ def test_equals_all_pairs(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_large_group_of_edited_copies(spark):
+    """Many copies with edits from a small vocabulary: some are similar, most are not quite."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(160):
+        words = list(base)
+        for _ in range(rng.randint(0, 5)):
+            words[rng.randrange(60)] = rng.choice(["red", "green"])
+        rows.append((i, " ".join(words)))
+    got = join_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in got.collect()) == brute(rows)
+
+
+def test_null_ids_are_passed_over(spark):
+    rows = [(None, "a b c d e f"), (5, "a b c d e f"), (9, "a b c d e f"), (None, "x y"), (None, None)]
+    got = join_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, [
+        (None, 2, 5), (5, 2, 5), (9, 2, 5), (None, 1, None), (None, 0, None)]))
+
+
 def test_shingles_do_not_depend_on_neighbours():
     texts = [b"A b c d e f", None, b"x", b"", b"a  B c\nd e F g a b c d e"]
     together = shingle_sets(texts)
