@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
+from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +35,9 @@ NEVER_NAMES = frozenset("""ad ads adbox advert advertisement advertisements adve
     breadcrumbs comment comments consent cookie cookies disqus footer gdpr login menu modal nav navbar
     navigation newsletter notice notices pagination popup promo promoted related replies respond share
     sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+# Words that stand beside these without giving the element another meaning.
+PLAIN_NAMES = frozenset("""area bar block bottom box button buttons container content form inner item left
+    list main outer page right section side site slot thread top unit user users wrap wrapper""".split())
 SPLIT_NAMES = re.compile(r"[^a-z]+")
 SPACE = re.compile(r"\s+")
 
@@ -43,6 +46,18 @@ SPACE = re.compile(r"\s+")
 ARTICLE, NEVER, OPEN = "article", "never", "open"
 
 
+def never_article(names: str) -> bool:
+    """Whether a class name or id says that an element is not part of an article.
+
+    All words of one name must say so: ``share-buttons`` does, ``share-price`` does not.
+    """
+    for name in names.lower().split():
+        words = set(SPLIT_NAMES.split(name)) - {""}
+        if not words.isdisjoint(NEVER_NAMES) and words <= NEVER_NAMES | PLAIN_NAMES:
+            return True
+    return False
+
+
 class BlockParser(HTMLParser):
     """Collects the text blocks of a page as ``(text, place, only links)``."""
 
@@ -79,11 +94,11 @@ class BlockParser(HTMLParser):
         place = self.stack[-1][1] if self.stack else OPEN
         if place != NEVER:
             found = dict(attrs)
-            names = SPLIT_NAMES.split(f"{found.get('class') or ''} {found.get('id') or ''}".lower())
+            names = f"{found.get('class') or ''} {found.get('id') or ''}"
             if (tag in NEVER_TEXT or found.get("role") in NEVER_ROLES or "hidden" in found
-                    or tag == "header" and place == OPEN
-                    or tag not in ("html", "body", "article", "main") and not NEVER_NAMES.isdisjoint(names)
-                    or tag == "article" and not {"comment", "comments"}.isdisjoint(names)):
+                    or tag == "header" and not self.open["article"]
+                    or tag not in ("html", "body", "article", "main") and never_article(names)
+                    or tag == "article" and not {"comment", "comments"}.isdisjoint(SPLIT_NAMES.split(names.lower()))):
                 if tag in INLINE:
                     self._end_block()
                 place = NEVER
@@ -116,32 +131,40 @@ def text_blocks(html: bytes | None) -> list[tuple[str, str, bool]]:
 def common_lines(left: list[int], right: list[int]) -> list[int]:
     """Positions in ``left`` of a longest common subsequence with ``right``.
 
-    Of lines that a page repeats, the first matches the first, the second the second, and
-    so on; with one partner at most for each line, the longest increasing run of partners
-    is the answer, found in n log n steps.
+    For each beginning of ``left`` a number has a 0 bit wherever one more line of ``right``
+    makes the common subsequence longer.  Going back through these numbers gives the matches.
+    Only some of them are kept and the others computed again, so long pages need little memory.
     """
-    seen: Counter[int] = Counter()
-    partner = {}
+    places: dict[int, int] = {}
     for at, line in enumerate(right):
-        partner[line, seen[line]] = at
-        seen[line] += 1
-    seen.clear()
-    tails: list[int] = []
-    last: list[int] = []
-    before: dict[int, int] = {}
-    for at, line in enumerate(left):
-        match = partner.get((line, seen[line]))
-        seen[line] += 1
-        if match is None:
-            continue
-        k = bisect_left(tails, match)
-        tails[k:k + 1], last[k:k + 1] = [match], [at]
-        before[at] = last[k - 1] if k else -1
-    found = []
-    at = last[-1] if last else -1
-    while at >= 0:
-        found.append(at)
-        at = before[at]
+        places[line] = places.get(line, 0) | 1 << at
+    every = (1 << len(right)) - 1
+
+    def extend(row: int, lines: list[int]) -> list[int]:
+        rows = [row]
+        for line in lines:
+            match = row & places.get(line, 0)
+            row = (row + match | row - match) & every
+            rows.append(row)
+        return rows
+
+    step = isqrt(len(left)) + 1
+    starts = [every]
+    for at in range(0, len(left), step):
+        starts.append(extend(starts[-1], left[at:at + step])[-1])
+    found, j = [], len(right)
+    for block in reversed(range(len(starts) - 1)):
+        first = block * step
+        rows = extend(starts[block], left[first:first + step])
+        i = len(rows) - 1
+        while i and j:
+            if rows[i] >> j - 1 & 1:
+                j -= 1
+                continue
+            i -= 1
+            if rows[i] >> j - 1 & 1:
+                found.append(first + i)
+                j -= 1
     return found[::-1]
 
 

@@ -2,7 +2,7 @@
 
 import random
 
-from fleetlife.llm.html_text import common_lines, extract_main_text
+from fleetlife.llm.html_text import common_lines, extract_main_text, main_text, text_blocks
 
 
 def lcs_length(a, b):
@@ -16,15 +16,24 @@ def lcs_length(a, b):
     return row[-1]
 
 
-def test_alignment_is_longest_for_distinct_lines():
+def test_alignment_is_longest():
     rng = random.Random(4)
-    for _ in range(300):
-        a, b = (rng.sample(range(25), rng.randint(0, 20)) for _ in range(2))
+    for kinds in [25] * 150 + [3] * 150 + [8] * 150:
+        a, b = ([rng.randrange(kinds) for _ in range(rng.randint(0, 40))] for _ in range(2))
         found = common_lines(a, b)
         assert found == sorted(found) and len(found) == lcs_length(a, b)
         it = iter(b)
         assert all(a[i] in it for i in found)
-    assert common_lines([1, 1, 2], [1, 2, 1]) in ([0, 1], [0, 2])
+    assert common_lines([0, 1, 0, 2], [1, 0, 2]) == [1, 2, 3]
+
+
+def test_article_text_stays_whatever_its_name():
+    def text(html):
+        return main_text(text_blocks(html.encode()), set())
+    assert text("<main><header>Site name</header><p>Text</p></main>") == "Text"
+    assert text("<article><header><h1>Title</h1></header><p>Text</p></article>") == "Title\nText"
+    assert text('<article><section id="related-work"><p>Work</p></section><p class="share-price">9</p></article>') == "Work\n9"
+    assert text('<article><p>Text</p><div class="share-buttons">Send</div><div id="comments">Nice</div></article>') == "Text"
 
 
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head>
