@@ -14,12 +14,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.config import DEFAULT_CONFIG, FleetConfig
 from fleetlife.plans.joins import join_groups, keep_engines
 from fleetlife.operators.pipeline import with_engine_summary
+from fleetlife.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -216,18 +217,45 @@ MEASURES = (total_engines, avg_rul, critical_engines, fleet_health_score, engine
             latest_degradation_rate, cycles_to_critical, health_stage_color, rul_vs_fleet_avg, life_elapsed_pct)
 
 
+# These follow single cycles and need the readings themselves.
+BY_CYCLE = (latest_degradation_rate, cycles_to_critical)
+
+
+def condense(sel: Selection, groupings: Sequence[str | None]) -> Selection:
+    """The selection with its facts added up for each engine, stage, group and slicer value.
+
+    ``cycle`` and ``health_index`` become the greatest of their rows, which is all that counts
+    of engines and greatest values ask for; sums and counts give the means.  The facts are read
+    once and written in this form, so each further measure reads a small table.
+    """
+    keys = list(dict.fromkeys(["engine_id", "health_stage", *filter(None, groupings), *sel.fact_filters]))
+    greatest = [F.max(c).alias(c) for c in ("cycle", "health_index") if c not in keys]
+    return replace(sel, facts=cut_lineage(sel.facts.groupBy(*keys).agg(
+        *greatest, F.count(F.lit(1)).alias("_rows"),
+        F.sum("rul_capped").alias("_rul"), F.count("rul_capped").alias("_rul_rows"),
+        F.sum("health_index").alias("_health"), F.count("health_index").alias("_health_rows"))))
+
+
 def measures_by_grouping(sel: Selection, groupings: Sequence[str | None] = (None, "engine_id", "op_regime"),
                          ) -> DataFrame:
     """All measures for the whole selection (None) and for each value of the given columns.
 
     ``grouping`` is ``fleet`` or the column's name, ``group_value`` the value as text.
     """
-    tables = []
+    def mean(total: str, rows: str) -> Column:
+        return F.try_divide(F.sum(total).cast("double"), F.sum(rows).cast("double"))
+
+    sel = replace(sel, dim=cut_lineage(sel.dim))
+    small, tables = condense(sel, groupings), []
     for column in groupings:
         by = [column] if column else []
-        found = _group(sel.selected_facts(), by).agg(F.count(F.lit(1)).alias("_rows"))
+        found = _group(small.selected_facts(), by).agg(
+            F.sum("_rows").alias("_rows"), mean("_rul", "_rul_rows").alias("avg_rul"),
+            mean("_health", "_health_rows").alias("fleet_health_score"))
         for measure in MEASURES:
-            values = measure(sel, by)
+            if measure in (avg_rul, fleet_health_score):
+                continue
+            values = measure(sel if measure in BY_CYCLE else small, by)
             if measure is health_stage_color:
                 values = values.select(*by, F.col("color").alias("health_stage_color"))
             found = join_groups(found, values, by)

@@ -52,6 +52,20 @@ def test_measures_by_grouping(fleet):
     assert whole.avg_rul == pytest.approx((30 * 100 + 12 * 40) / 42)
 
 
+@pytest.mark.parametrize("slicers", [
+    {}, {"health_stage": ["Severe", "Early"]}, {"cycle": [10, 11, 12, 30]}, {"health_index": [0.5]}, {"op_regime": ["none"]}])
+def test_shared_aggregates_give_what_each_measure_gives(fleet, slicers):
+    sel = measures.select_fleet(fleet, engine_summary(fleet), fact_filters=slicers)
+    rows = measures.measures_by_grouping(sel, [None, "engine_id"]).collect()
+    for measure in measures.MEASURES:
+        name = "color" if measure is measures.health_stage_color else measure.__name__
+        of_fleet = measure(sel, []).first()[name]
+        by_engine = {str(r.engine_id): r[name] for r in measure(sel, ["engine_id"]).collect()}
+        for row in rows:
+            want = of_fleet if row.grouping == "fleet" else by_engine[row.group_value]
+            assert row[measure.__name__] == (pytest.approx(want) if isinstance(want, float) else want), measure
+
+
 def test_degradation_under_a_cycle_slicer(fleet):
     sel = measures.select_fleet(fleet, engine_summary(fleet), fact_filters={"cycle": [30]})
     got = {r.engine_id: r.latest_degradation_rate for r in measures.latest_degradation_rate(sel).collect()}
