@@ -53,3 +53,14 @@ def test_fill_plan_is_keyed_by_segment(spark, small_dir):
     windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
     assert windows and all(not re.search(r"\], \[\], \[", line) for line in windows)
     assert "EvalPython" not in plan
+
+
+def test_filling_goes_on_with_the_shuffle_of_validation(spark, small_dir):
+    from fleetlife.config import ALL_SENSORS
+    from fleetlife.plans.segments import fill_forward_backward
+    filled = fill_forward_backward(validate_readings(spark.read.parquet(f"{small_dir}/engine_readings.parquet")).dealt, ALL_SENSORS)
+    filled.collect()
+    final = plan_of(filled).split("== Initial Plan ==")[0]
+    shuffled = [line for line in final.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len([line for line in shuffled if "ReusedExchange" not in line]) == 1 and len(shuffled) == 2
+    assert final.count("FileScan parquet") == 1
