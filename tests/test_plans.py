@@ -64,3 +64,18 @@ def test_filling_goes_on_with_the_shuffle_of_validation(spark, small_dir):
     shuffled = [line for line in final.splitlines() if "REPARTITION_BY_COL" in line]
     assert len([line for line in shuffled if "ReusedExchange" not in line]) == 1 and len(shuffled) == 2
     assert final.count("FileScan parquet") == 1
+
+
+def test_rolling_statistics_shuffle_readings_once_and_reach_back_over_segments(spark, scratch, monkeypatch):
+    from fleetlife.config import FleetConfig
+    from fleetlife.operators import features
+    rows = [(e, c, float(c * c % 17)) for e, last in ((1, 90), (2, 7), (3, 40)) for c in range(1, last, e)]
+    spark.createDataFrame(rows, "engine_id long, cycle long, s double").write.parquet(f"{scratch}/readings")
+    df = spark.read.parquet(f"{scratch}/readings")
+    whole = sorted(features.rolling_wide(df, ["s"], [5, 20]).collect())
+    short = features.rolling_wide(df, ["s"], [5, 20], FleetConfig(segment_cycles=8))
+    assert len(whole) == len(rows) and sorted(short.collect()) == whole
+    monkeypatch.setattr(features, "SENT_ENGINES", 0)
+    assert sorted(features.rolling_wide(df, ["s"], [5, 20], FleetConfig(segment_cycles=8)).collect()) == whole
+    own = plan_of(short).split("== Initial Plan ==")[-1].split("Union")[1].split("FileScan")[0]
+    assert "Exchange" not in own
