@@ -14,6 +14,7 @@ from fleetlife.operators.cleaning import fill_with, resolve_keys
 from fleetlife.operators.labels import with_true_life
 from fleetlife.operators.pipeline import FleetStatistics
 from fleetlife.plans.segments import HALO, fill_forward_backward, with_halo
+from fleetlife.session import cut_lineage
 
 ENGINE = ("file_name", "engine_id")
 # A prediction looks at the means of this many readings, which even out noise.
@@ -82,7 +83,8 @@ def predict_remaining_life(cleaned: DataFrame, master: DataFrame, statistics: Fl
     if statistics.kept:
         features = VectorAssembler(inputCols=[f"mean_{c}" for c in columns], outputCol="features", handleInvalid="skip")
         learner = LinearRegression(labelCol="rul_capped", solver="normal", regParam=0.01)
-        known = features.transform(recent_means(master, ("engine_id",), columns, ("rul_capped",), config))
+        # Fitting goes over its input several times.
+        known = features.transform(cut_lineage(recent_means(master, ("engine_id",), columns, ("rul_capped",), config)))
         model = learner.fit(known.select("features", "rul_capped"))
         asked = model.transform(features.transform(asked))
     else:

@@ -10,6 +10,7 @@ from fleetlife.config import ALL_SENSORS, DEFAULT_CONFIG, RAW_COLUMNS
 from fleetlife.operators import held_out
 from fleetlife.operators.pipeline import build_master, cleaning_report
 from fleetlife.schemas import MASTER_COLUMNS
+from fleetlife.session import cut_lineage
 
 LABELS = "test_file string, engine_id long, rul long"
 
@@ -103,3 +104,10 @@ def test_cleaning_report_accounts_for_every_row(spark, data_root, which):
     clipped = {item: n for (step, item), n in got.items() if step == "clip"}
     assert len(clipped) + sum(step == "drop_sensor" for step, _ in got) == len(ALL_SENSORS)
     assert clipped and all(n >= 0 for n in clipped.values())
+
+
+def test_means_to_learn_from_are_stored_once(spark, small_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(held_out, "cut_lineage", lambda df: stored.append(df.columns) or cut_lineage(df))
+    jobs.predict_remaining_life(spark, small_dir)
+    assert len(stored) == 1 and {"rul_capped", "mean_health_index"} <= set(stored[0])
