@@ -45,6 +45,18 @@ def test_shards_find_nearly_all_neighbours(spark):
     assert sum(len(set(got[q]) & set(want[q])) for q in want) >= 0.95 * 5 * len(want)
 
 
+def test_neighbours_without_structure_are_all_found(spark):
+    rng = np.random.default_rng(8)
+    rows = list(enumerate(rng.normal(size=(6000, 192)).astype(np.float32).tolist()))
+    assert found(spark, rows) == dict(brute(rows))
+
+
+def test_repeated_rows_take_no_places(spark):
+    copies = [(i, [1.0, 2.0, 3.0]) for i in range(10, 60)]
+    rows = [*copies, (7, [3.0, 1.0, 0.0]), (8, [0.0, 1.0, 0.0])]
+    assert found(spark, [*rows, *rows, *rows]) == dict(brute(rows))
+
+
 def test_graph_links_stay_within_bounds():
     vectors = np.random.default_rng(6).normal(size=(3000, 16))
     graph = SmallWorld(vectors, links=8, effort=32)
