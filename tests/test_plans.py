@@ -79,3 +79,18 @@ def test_rolling_statistics_shuffle_readings_once_and_reach_back_over_segments(s
     assert sorted(features.rolling_wide(df, ["s"], [5, 20], FleetConfig(segment_cycles=8)).collect()) == whole
     own = plan_of(short).split("== Initial Plan ==")[-1].split("Union")[1].split("FileScan")[0]
     assert "Exchange" not in own
+
+
+def test_rolling_rows_come_from_tasks_in_their_final_form(spark):
+    from fleetlife.config import ALL_SENSORS, DEFAULT_CONFIG
+    from fleetlife.operators import features
+    rows = [(e, c, *[None if (c + k) % 5 == 0 else float((c * k) % 13) for k in range(len(ALL_SENSORS))])
+            for e in (1, 2) for c in range(1, 30)]
+    df = spark.createDataFrame(rows, "engine_id long, cycle long, " + ", ".join(f"{s} double" for s in ALL_SENSORS))
+    sensors, windows = DEFAULT_CONFIG.informative, DEFAULT_CONFIG.rolling_windows
+    wide = features.rolling_wide(df, sensors, windows).collect()
+    expected = [(r.engine_id, r.cycle, s, w, r[f"{s}_roll{w}_mean"], r[f"{s}_roll{w}_std"])
+                for r in wide for s in sensors for w in windows]
+    found = features.rolling_sensor_features(df)
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[:4]) == sorted(expected, key=lambda r: r[:4])
+    assert "Generate" not in plan_of(found).split("MapInArrow")[0]
