@@ -94,3 +94,12 @@ def test_rolling_rows_come_from_tasks_in_their_final_form(spark):
     found = features.rolling_sensor_features(df)
     assert sorted(map(tuple, found.collect()), key=lambda r: r[:4]) == sorted(expected, key=lambda r: r[:4])
     assert "Generate" not in plan_of(found).split("MapInArrow")[0]
+
+
+def test_a_master_alone_computes_no_rolling_features(spark, small_dir, monkeypatch):
+    from fleetlife.operators import pipeline
+    asked = []
+    monkeypatch.setattr(pipeline, "rolling_sensor_features", lambda df, config: asked.append(df) or df)
+    run = pipeline.build_master(spark.read.parquet(f"{small_dir}/engine_readings.parquet"))
+    assert run.master.count() and not asked
+    assert run.rolling.columns and len(asked) == 1
