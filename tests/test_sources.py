@@ -3,11 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlife.operators import anomalies, cleaning
 from fleetlife.operators.pipeline import build_master, readings_fact
 from fleetlife.sources import csv_io, store, text_logs
-from fleetlife.streaming.anomaly_stream import stream_anomaly_detection
+from fleetlife.streaming.anomaly_stream import _batch_writer, stream_anomaly_detection
 
 
 def _rows(df):
@@ -93,6 +94,23 @@ def test_test_log_parsing_handles_dirty_lines(spark):
     assert labels_ == [("test_a.txt", 1, 112), ("test_a.txt", 2, 98)]
 
 
+def test_stream_computes_each_batch_once(spark, scratch):
+    store.ensure_anomaly_log(spark, scratch)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(cycle):
+        computed.add(1)
+        return cycle
+
+    events = spark.range(1, 21).select(
+        F.lit(1).cast("long").alias("engine_id"), counted.asNondeterministic()("id").alias("cycle"),
+        F.lit("CRITICAL_RUL").alias("anomaly_type"), F.lit("CRITICAL").alias("severity"), F.lit("").alias("detail"))
+    _batch_writer(scratch, "stream")(events, 0)
+    assert store.read_anomaly_log(spark, scratch).count() == 20
+    assert computed.value == 20
+
+
 def test_stream_restart_does_not_repeat_events(spark, small_dir, scratch):
     staged = spark.read.parquet(os.path.join(small_dir, "reporting_readings.parquet"))
     log = spark.read.parquet(os.path.join(small_dir, "anomaly_history.parquet"))
