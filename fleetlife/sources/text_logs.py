@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.config import RAW_COLUMNS
 from fleetlife.plans.segments import POS, with_halo
+from fleetlife.session import cut_lineage
 
 # Why a line without any field is left out.
 BLANK = "blank"
@@ -99,9 +100,16 @@ def parse_test_logs(lines: DataFrame, prefix: str = "test_") -> IngestedLogs:
     return IngestedLogs(readings, quarantine, tagged)
 
 
-def ingest_test_logs(lines: DataFrame, prefix: str = "test_") -> DataFrame:
-    """Typed 26-column test readings with their file name and line number."""
-    return parse_test_logs(lines, prefix).readings
+def ingest_test_logs(lines: DataFrame, prefix: str = "test_", checkpoint: bool = False) -> DataFrame:
+    """Typed 26-column test readings with their file name and line number.
+
+    Parsing a line costs far more than reading its numbers.  With ``checkpoint`` all lines are parsed
+    once and written, for callers that go over the readings several times.
+    """
+    parsed = parse_test_logs(lines, prefix)
+    if not checkpoint:
+        return parsed.readings
+    return cut_lineage(parsed.tagged.drop("line")).filter(F.col("reason").isNull()).select(*parsed.readings.columns)
 
 
 def read_rul_labels(lines: DataFrame, prefix: str = "rul_", test_prefix: str = "test_") -> DataFrame:

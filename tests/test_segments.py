@@ -45,6 +45,17 @@ def test_fill_matches_whole_engine_window(spark):
     assert _sorted(got, cols) == _sorted(want, cols)
 
 
+def test_fill_adds_engine_stats_with_one_join(spark):
+    df = _panel(spark)
+    got = fill_forward_backward(df, ["v"], size=8, stats={"mx": ("max", "cycle"), "n": ("count", "v")})
+    want = attach_engine_stats(fill_forward_backward(df, ["v"], size=8), {"mx": ("max", "cycle")}, size=8)
+    known = {r.engine_id: r.n for r in df.groupBy("engine_id").agg(F.count("v").alias("n")).collect()}
+    cols = ["engine_id", "cycle", "v", "mx"]
+    assert _sorted(got, cols) == _sorted(want, cols)
+    assert all(r.n == known[r.engine_id] for r in got.collect())
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_rolling_and_lag_match_whole_engine_window(spark):
     df = _panel(spark)
     framed, win = with_halo(df, 19, ["cycle"], size=8)

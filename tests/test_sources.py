@@ -94,6 +94,23 @@ def test_test_log_parsing_handles_dirty_lines(spark):
     assert labels_ == [("test_a.txt", 1, 112), ("test_a.txt", 2, 98)]
 
 
+def test_test_logs_are_parsed_once_for_several_passes(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        parsed.add(1)
+        return line
+
+    # Log lines made up for the test; the last two are set aside.
+    lines = spark.createDataFrame([("test_1", k, line) for k, line in enumerate(["1 1 0.5", "1 2 0.5", "x 3", " "], 1)],
+                                  "file_name string, line_no long, line string")
+    readings = text_logs.ingest_test_logs(lines.withColumn("line", counted.asNondeterministic()("line")), checkpoint=True)
+    assert [(r.engine_id, r.cycle) for r in readings.orderBy("line_no").collect()] == [(1, 1), (1, 2)]
+    assert _rows(readings) == _rows(text_logs.ingest_test_logs(lines))
+    assert parsed.value == 4
+
+
 def test_stream_computes_each_batch_once(spark, scratch):
     store.ensure_anomaly_log(spark, scratch)
     computed = spark.sparkContext.accumulator(0)
